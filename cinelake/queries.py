@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics
+from cinelake.plans import basics, genres, ratings
 from cinelake.plans import titles as titles_plan
+from cinelake.schemas import DISPLAY_TYPES
 from cinelake.sources.tables import Sources
 
 
@@ -87,3 +88,106 @@ def runtime_hist(spark: SparkSession, root: str, max_runtime: int = 240, width:
 
 def runtime_mean_by_year(spark: SparkSession, root: str, max_runtime: int = 240) -> DataFrame:
     return basics.runtime_mean_by_year(_titles(spark, root), max_runtime)
+
+
+# -- ratings ----------------------------------------------------------------------------------------------------
+
+def rating_hist(spark: SparkSession, root: str, types=DISPLAY_TYPES, min_votes: int = 100) -> DataFrame:
+    return ratings.rating_hist(_titles(spark, root), types, min_votes)
+
+
+def rating_describe(spark: SparkSession, root: str, types=DISPLAY_TYPES, min_votes: int = 100) -> DataFrame:
+    return ratings.rating_describe(_titles(spark, root), types, min_votes)
+
+
+def rating_top(spark: SparkSession, root: str, types=DISPLAY_TYPES, min_votes: int = 100,
+               limit: int = 50) -> DataFrame:
+    return ratings.rating_top(_titles(spark, root), types, min_votes, limit)
+
+
+def rating_bottom(spark: SparkSession, root: str, types=DISPLAY_TYPES, min_votes: int = 100,
+                  limit: int = 50) -> DataFrame:
+    return ratings.rating_bottom(_titles(spark, root), types, min_votes, limit)
+
+
+def rating_box_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_box_by_type(_titles(spark, root))
+
+
+def country_rating_rows(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ratings.country_rating_rows(_titles(spark, root), k)
+
+
+def rating_median_by_country(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    src = Sources(spark, root)
+    return ratings.rating_median_by_country(titles_plan.build_titles(src), src.countries, k)
+
+
+def rating_box_by_country(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    src = Sources(spark, root)
+    return ratings.rating_box_by_country(titles_plan.build_titles(src), src.countries, k)
+
+
+def rating_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_by_year(_titles(spark, root))
+
+
+def rating_by_runtime(spark: SparkSession, root: str, max_runtime: int = 240) -> DataFrame:
+    return ratings.rating_by_runtime(_titles(spark, root), max_runtime)
+
+
+def rating_sources_compare(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_sources_compare(_titles(spark, root))
+
+
+def rating_sources_box(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_sources_box(_titles(spark, root))
+
+
+def rating_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    return ratings.rating_quantiles_approx(_titles(spark, root), accuracy)
+
+
+# -- genres -----------------------------------------------------------------------------------------------------
+
+def genre_titles(spark: SparkSession, root: str) -> DataFrame:
+    return genres.genre_titles(_titles(spark, root))
+
+
+def genres_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return genres.genres_by_type(_titles(spark, root))
+
+
+def top_countries(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
+    return genres.top_countries(_titles(spark, root), k)
+
+
+def genre_share_by_country(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
+    src = Sources(spark, root)
+    return genres.genre_share_by_country(titles_plan.build_titles(src), src.countries, k)
+
+
+def genre_mean_share(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
+    src = Sources(spark, root)
+    return genres.genre_mean_share(titles_plan.build_titles(src), src.countries, k)
+
+
+def country_specialisation(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
+    src = Sources(spark, root)
+    return genres.country_specialisation(titles_plan.build_titles(src), src.countries, k)
+
+
+def rating_median_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return genres.rating_median_by_genre(_titles(spark, root))
+
+
+def rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return genres.rating_box_by_genre(_titles(spark, root))
+
+
+def genre_rank_ends(spark: SparkSession, root: str) -> DataFrame:
+    return genres.genre_rank_ends(_titles(spark, root))
+
+
+def genre_share_by_year(spark: SparkSession, root: str, genres_shown=None) -> DataFrame:
+    return genres.genre_share_by_year(_titles(spark, root), genres_shown)
