@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, finances, genres, graph, people, ratings
+from cinelake.plans import basics, enrichment, finances, genres, graph, people, ratings
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
 from cinelake.sources.tables import Sources
@@ -310,3 +310,35 @@ def graph_isolated(spark: SparkSession, root: str) -> DataFrame:
 
 def title_cast_lists(spark: SparkSession, root: str) -> DataFrame:
     return graph.title_cast_lists(_titles(spark, root))
+
+
+# -- enrichment -------------------------------------------------------------------------------------------------
+
+def enrichment_work_list(spark: SparkSession, root: str, min_votes: int = 100) -> DataFrame:
+    src = Sources(spark, root)
+    return enrichment.enrichment_work_list(src.title_ratings, src.enrichment, min_votes)
+
+
+def enrichment_work_report(spark: SparkSession, root: str, min_votes: int = 100) -> DataFrame:
+    """Size and estimated fetch seconds of the enrichment work list."""
+    return enrichment.work_list_report(enrichment_work_list(spark, root, min_votes))
+
+
+def normalise_responses(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return enrichment.normalise_responses(src.find_responses, src.detail_responses)
+
+
+def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return enrichment.response_quarantine(src.find_responses, src.detail_responses)
+
+
+def request_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.request_manifest(Sources(spark, root).find_responses)
+
+
+def enrichment_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The upserted enrichment table (lazy; ``plans.jobs.upsert_enrichment`` writes it as a new version)."""
+    src = Sources(spark, root)
+    return enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses)
