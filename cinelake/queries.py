@@ -342,3 +342,21 @@ def enrichment_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The upserted enrichment table (lazy; ``plans.jobs.upsert_enrichment`` writes it as a new version)."""
     src = Sources(spark, root)
     return enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses)
+
+
+def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the streaming upsert over the landing tables under ``root`` and return the target table.
+
+    Output tables go under ``out`` (default: the session's warehouse folder);
+    stream progress is kept under the session's ``spark.checkpoint.dir``.
+    A rerun resumes from the recorded progress.
+    """
+    from cinelake.session import join_path
+    from cinelake.sources.sinks import output_root
+    from cinelake.streaming.enrichment_stream import run_enrichment_stream, stream_key
+
+    src = Sources(spark, root)
+    find_path = join_path(root, "find_responses.parquet")
+    detail_path = join_path(root, "detail_responses.parquet")
+    out_root = join_path(output_root(spark, out), "enrichment_stream", stream_key(find_path, detail_path))
+    return run_enrichment_stream(spark, find_path, detail_path, src.enrichment, out_root)
