@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, enrichment, finances, genres, graph, people, ratings
+from cinelake.plans import basics, enrichment, finances, genres, graph, jobs, people, ratings
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
 from cinelake.sources.tables import Sources
@@ -360,3 +360,20 @@ def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = N
     detail_path = join_path(root, "detail_responses.parquet")
     out_root = join_path(output_root(spark, out), "enrichment_stream", stream_key(find_path, detail_path))
     return run_enrichment_stream(spark, find_path, detail_path, src.enrichment, out_root)
+
+
+# -- jobs -------------------------------------------------------------------------------------------------------
+
+def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write titles, excerpt and every mart under ``out`` (default: the warehouse folder); rows per mart."""
+    return jobs.build_marts(spark, root, out)
+
+
+def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the network tables under ``out``; rows per table."""
+    return jobs.build_collaboration_graph(spark, root, out)
+
+
+def prepare_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Full refresh under ``out``: upserted enrichment, titles, excerpt, marts and network; rows per table."""
+    return jobs.prepare_all(spark, root, out)
