@@ -27,19 +27,22 @@ def lookup(df: DataFrame, code_col: str, dim: DataFrame, out_col: str, max_rows:
     )
 
 
-def hot_key_join(big: DataFrame, small: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
-    """Inner equi-join of a skewed fact table with a dimension that is unique on ``key``.
+def hot_key_join(big: DataFrame, small: DataFrame, key: str | list[str], hot_share: float = 0.01,
+                 how: str = "inner") -> DataFrame:
+    """Equi-join of a skewed fact table with a dimension that is unique on ``key``.
 
     Keys holding at least ``hot_share`` of ``big``'s rows (at most
     ``1 / hot_share`` of them, so the set is bounded) are split off: their
-    dimension rows are broadcast and joined map-side, so the hot key never
+    dimension rows are broadcast and joined map-side, so a hot key never
     lands in a single shuffle partition. All other keys take an ordinary
-    shuffle join. The result has every row of the plain inner join, once.
+    shuffle join. ``how`` is ``inner`` or ``left``; the result has the rows of
+    the plain join, once each.
     """
-    key_rows = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = [key] if isinstance(key, str) else list(key)
+    key_rows = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = key_rows.agg(F.sum("_rows")).scalar()
-    hot = key_rows.filter(F.col("_rows") >= total * F.lit(hot_share)).select(key)
-    hot_dim = small.join(F.broadcast(hot), key, "left_semi")
-    hot_part = big.join(F.broadcast(hot_dim), key)
-    cold_part = big.join(F.broadcast(hot), key, "left_anti").join(small, key)
+    hot = key_rows.filter(F.col("_rows") >= total * F.lit(hot_share)).select(*keys)
+    hot_dim = small.join(F.broadcast(hot), keys, "left_semi")
+    hot_part = big.join(F.broadcast(hot), keys, "left_semi").join(F.broadcast(hot_dim), keys, how)
+    cold_part = big.join(F.broadcast(hot), keys, "left_anti").join(small, keys, how)
     return hot_part.unionByName(cold_part)

@@ -377,3 +377,55 @@ def build_collaboration_graph(spark: SparkSession, root: str, out: str | None =
 def prepare_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Full refresh under ``out``: upserted enrichment, titles, excerpt, marts and network; rows per table."""
     return jobs.prepare_all(spark, root, out)
+
+
+# -- learning: features -----------------------------------------------------------------------------------------
+
+def ml_clean(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_clean(_titles(spark, root))
+
+
+def ml_null_audit(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_null_audit(_titles(spark, root))
+
+
+def ml_list_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_list_cardinality(_titles(spark, root))
+
+
+def ml_split(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_split(_titles(spark, root))
+
+
+def ml_onehot_language(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_onehot_language(features.prepared(_titles(spark, root)))
+
+
+def ml_multihot(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_multihot(features.prepared(_titles(spark, root)))
+
+
+def ml_scaled_numeric(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_scaled_numeric(features.prepared(_titles(spark, root)))
+
+
+def ml_people_stats(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_people_stats(features.prepared(_titles(spark, root)))
+
+
+def ml_people_features(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_people_features(features.prepared(_titles(spark, root)))
+
+
+def ml_features(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_features(_titles(spark, root))
