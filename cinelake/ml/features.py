@@ -11,6 +11,7 @@ exchange format between the steps and the models.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -198,8 +199,12 @@ def ml_people_features(prep: DataFrame) -> DataFrame:
 
 
 def ml_features(titles: DataFrame) -> DataFrame:
-    """The full long feature table with targets and split; zero and null values left out."""
-    prep = prepared(titles)
+    """The full long feature table with targets and split; zero and null values left out.
+
+    The prepared excerpt feeds four encoders; it is persisted (memory, spilling
+    to disk) so the source joins behind it run once instead of once per encoder.
+    """
+    prep = prepared(titles).persist(StorageLevel.MEMORY_AND_DISK)
     parts = [ml_scaled_numeric(prep), ml_onehot_language(prep), ml_multihot(prep), ml_people_features(prep)]
     feats = parts[0]
     for p in parts[1:]:

@@ -429,3 +429,40 @@ def ml_people_features(spark: SparkSession, root: str) -> DataFrame:
 def ml_features(spark: SparkSession, root: str) -> DataFrame:
     from cinelake.ml import features
     return features.ml_features(_titles(spark, root))
+
+
+# -- learning: models -------------------------------------------------------------------------------------------
+
+def ml_forest(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import models
+    return models.ml_forest(_titles(spark, root))
+
+
+def ml_boosted(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import models
+    return models.ml_boosted(_titles(spark, root))
+
+
+def ml_importance(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import models
+    return models.ml_importance(_titles(spark, root))
+
+
+def ml_eval(spark: SparkSession, root: str, predictions: DataFrame | None = None) -> DataFrame:
+    from cinelake.ml import models
+    return models.ml_eval(_titles(spark, root), predictions)
+
+
+def ml_grid_search_forest(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+    from cinelake.ml import models
+    return models.grid_search_forest(_titles(spark, root), parallelism)[0]
+
+
+def ml_grid_search_boosted(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+    from cinelake.ml import models
+    return models.grid_search_boosted(_titles(spark, root), parallelism)[0]
+
+
+def train_rating_models(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+    from cinelake.ml import models
+    return models.train_rating_models(_titles(spark, root), parallelism)
