@@ -30,6 +30,12 @@ def split_list(c: Column | str) -> Column:
     return F.split(F.coalesce(missing(c), F.lit("")), ",")
 
 
+def parse_list_literal(c: Column | str) -> Column:
+    """A list stored as text, e.g. "['US', 'GB']" or '["US"]', to array<string>; unparsable text gives null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.from_json(c, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+
+
 def _swap_separators(text: Column) -> Column:
     # format_number writes ',' between thousands and '.' before decimals; the
     # display convention is the other way round.

@@ -161,14 +161,19 @@ def ml_scaled_numeric(prep: DataFrame) -> DataFrame:
     return long.join(F.broadcast(stats), "feature", "left").select("tconst", "feature", v.alias("value"))
 
 
-def ml_people_stats(prep: DataFrame) -> DataFrame:
-    """Per (people column, person): mean, count, min, max of rating and log votes over training titles."""
-    rows = _stack_lists(prep.filter(~F.col("is_test")), PEOPLE_COLUMNS, ["IMDBRating", "log_votes"])
+def people_stats_of(rows: DataFrame) -> DataFrame:
+    """Per (people column, person): mean, count, min, max of rating and log votes over ``rows``."""
+    entries = _stack_lists(rows, PEOPLE_COLUMNS, ["IMDBRating", "log_votes"])
     aggs = []
     for t, _ in TARGETS:
         aggs += [F.avg(t).alias(f"{t}_mean"), F.count(t).alias(f"{t}_count"),
                  F.min(t).alias(f"{t}_min"), F.max(t).alias(f"{t}_max")]
-    return rows.withColumnRenamed("element", "person").groupBy("column_name", "person").agg(*aggs)
+    return entries.withColumnRenamed("element", "person").groupBy("column_name", "person").agg(*aggs)
+
+
+def ml_people_stats(prep: DataFrame) -> DataFrame:
+    """Per (people column, person): rating and log-vote statistics over the training titles."""
+    return people_stats_of(prep.filter(~F.col("is_test")))
 
 
 def _stat_columns() -> list[tuple[str, str]]:
@@ -177,17 +182,21 @@ def _stat_columns() -> list[tuple[str, str]]:
 
 
 def ml_people_features(prep: DataFrame) -> DataFrame:
-    """Forty target-encoded features per movie: mean over its people of their training statistics.
+    """Forty target-encoded features per movie: mean over its people of their training statistics."""
+    return people_features_from_stats(prep, ml_people_stats(prep))
+
+
+def people_features_from_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """(tconst, feature, value): per row and people column, the mean of its people's statistics.
 
-    People never seen in training take the column's fallback: the unweighted
+    People without statistics take the column's fallback: the unweighted
     mean of each statistic over that column's persons. The person lookup is
     a hot-key join: placeholder persons such as 'Actors_Unknown' and very
     prolific people hold a large share of the list entries.
     """
-    stats = ml_people_stats(prep)
     cols = _stat_columns()
     fallback = stats.groupBy("column_name").agg(*[F.avg(c).alias(f"_fb_{c}") for c, _ in cols])
-    entries = _stack_lists(prep, PEOPLE_COLUMNS, ["tconst"]).withColumnRenamed("element", "person")
+    entries = _stack_lists(rows, PEOPLE_COLUMNS, ["tconst"]).withColumnRenamed("element", "person")
     looked_up = hot_key_join(entries, stats, ["column_name", "person"], how="left") \
         .join(F.broadcast(fallback), "column_name", "left")
     per_movie = looked_up.groupBy("tconst", "column_name").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.bins import floor_bin, vote_bin, vote_label
 from cinelake.operators.counting import counts, with_share
 from cinelake.operators.joins import lookup
-from cinelake.operators.ranking import top_rows
+from cinelake.operators.ranking import rank_small, top_rows
 
 EXCERPT_TYPES = ["Movies", "Series", "Shorts"]
 
@@ -103,6 +103,13 @@ def runtime_mean_by_year(titles: DataFrame, max_runtime: int = 240) -> DataFrame
         F.avg("Runtime").alias("mean_runtime"), F.count(F.lit(1)).alias("n"))
 
 
+def palette_slots(titles: DataFrame, n_colors: int = 10) -> DataFrame:
+    """A stable colour slot per title type: position in sorted type order, modulo the palette size."""
+    types = titles.select("Type").distinct()
+    ranked = rank_small(types, [F.asc("Type")], "_pos")
+    return ranked.select("Type", ((F.col("_pos") - 1) % F.lit(n_colors)).cast("int").alias("slot"))
+
+
 # Reference SQL (DuckDB) over ``titles`` at default parameters.
 CATALOGUE_EXCERPT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY IMDBRating DESC, tconst) AS INTEGER) AS rank, tconst, PrimaryTitle, Type,
@@ -169,3 +176,7 @@ RUNTIME_MEAN_BY_YEAR_SQL = """
 SELECT Type, StartYear, avg(Runtime) AS mean_runtime, count(*) AS n
 FROM titles WHERE Runtime <= 240 AND StartYear IS NOT NULL GROUP BY ALL
 """
+
+PALETTE_SLOTS_SQL = """
+SELECT Type, CAST((row_number() OVER (ORDER BY Type) - 1) % 10 AS INTEGER) AS slot FROM (SELECT DISTINCT Type FROM titles)
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.plans import enrichment, finances, genres, graph, people, ratings
-from cinelake.plans.titles import build_titles, movie_excerpt
+from cinelake.plans.titles import build_titles, movie_excerpt, title_type_audit
 from cinelake.schemas import ENRICHMENT
 from cinelake.session import join_path
 from cinelake.sources.sinks import output_root, write_version
@@ -64,6 +64,7 @@ class TableWriter:
 
     def __init__(self, spark: SparkSession, out: str | None):
         self.spark = spark
+        self.out = out
         self.root = join_path(output_root(spark, out), DEFAULT_FOLDER)
         self.written: list[tuple[str, str]] = []
 
@@ -82,9 +83,14 @@ class TableWriter:
 
 
 def write_titles(src: Sources, w: TableWriter) -> DataFrame:
-    """Write ``titles`` and the movie excerpt; return the written ``titles``."""
+    """Write ``titles`` and the movie excerpt; return the written ``titles``.
+
+    The raw-type accounting of the same build (kept, excluded, unmapped rows
+    per raw type) is written beside them as ``title_type_audit``.
+    """
     titles = w.write("titles", build_titles(src))
     w.write("excerpt", movie_excerpt(titles))
+    TableWriter(w.spark, w.out).write("title_type_audit", title_type_audit(src))
     return titles
 
 

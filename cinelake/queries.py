@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, enrichment, finances, genres, graph, jobs, people, ratings
+from cinelake.plans import basics, enrichment, finances, graph, jobs, people, ratings
+from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
 from cinelake.sources.tables import Sources
@@ -82,6 +83,11 @@ def vote_bin_type_share(spark: SparkSession, root: str) -> DataFrame:
     return basics.vote_bin_type_share(_titles(spark, root))
 
 
+def palette_slots(spark: SparkSession, root: str, n_colors: int = 10) -> DataFrame:
+    """Stable colour slot per title type for charts."""
+    return basics.palette_slots(_titles(spark, root), n_colors)
+
+
 def runtime_hist(spark: SparkSession, root: str, max_runtime: int = 240, width: int = 1) -> DataFrame:
     return basics.runtime_hist(_titles(spark, root), max_runtime, width)
 
@@ -151,46 +157,47 @@ def rating_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1000
 # -- genres -----------------------------------------------------------------------------------------------------
 
 def genre_titles(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genre_titles(_titles(spark, root))
+    return genre_plan.genre_titles(_titles(spark, root))
 
 
 def genres_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genres_by_type(_titles(spark, root))
+    return genre_plan.genres_by_type(_titles(spark, root))
 
 
 def top_countries(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
-    return genres.top_countries(_titles(spark, root), k)
+    return genre_plan.top_countries(_titles(spark, root), k)
 
 
 def genre_share_by_country(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     src = Sources(spark, root)
-    return genres.genre_share_by_country(titles_plan.build_titles(src), src.countries, k)
+    return genre_plan.genre_share_by_country(titles_plan.build_titles(src), src.countries, k)
 
 
 def genre_mean_share(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     src = Sources(spark, root)
-    return genres.genre_mean_share(titles_plan.build_titles(src), src.countries, k)
+    return genre_plan.genre_mean_share(titles_plan.build_titles(src), src.countries, k)
 
 
 def country_specialisation(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     src = Sources(spark, root)
-    return genres.country_specialisation(titles_plan.build_titles(src), src.countries, k)
+    return genre_plan.country_specialisation(titles_plan.build_titles(src), src.countries, k)
 
 
 def rating_median_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return genres.rating_median_by_genre(_titles(spark, root))
+    return genre_plan.rating_median_by_genre(_titles(spark, root))
 
 
 def rating_box_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return genres.rating_box_by_genre(_titles(spark, root))
+    return genre_plan.rating_box_by_genre(_titles(spark, root))
 
 
 def genre_rank_ends(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genre_rank_ends(_titles(spark, root))
+    return genre_plan.genre_rank_ends(_titles(spark, root))
 
 
-def genre_share_by_year(spark: SparkSession, root: str, genres_shown=None) -> DataFrame:
-    return genres.genre_share_by_year(_titles(spark, root), genres_shown)
+def genre_share_by_year(spark: SparkSession, root: str, genres=None) -> DataFrame:
+    """Shares per year of the shown genres; ``genres`` (default all) filters the output rows."""
+    return genre_plan.genre_share_by_year(_titles(spark, root), genres)
 
 
 # -- people -----------------------------------------------------------------------------------------------------

@@ -28,6 +28,9 @@ class Sources:
     spark: SparkSession
     root: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    # Tables that may be absent: an absent one reads as empty with its schema
+    # (the enrichment table before the first enrichment run).
+    optional: frozenset[str] = frozenset({"enrichment"})
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -37,10 +40,12 @@ class Sources:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
+            if name in self.optional:
+                return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"source table {name!r} not found at {path}") from exc
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        return Sources(self.spark, self.root, {**self.overrides, **tables})
+        return Sources(self.spark, self.root, {**self.overrides, **tables}, self.optional)
 
     @property
     def title_basics(self) -> DataFrame:

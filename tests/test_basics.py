@@ -15,6 +15,7 @@ CASES = [
     ("origin_coverage", basics.ORIGIN_COVERAGE_SQL),
     ("vote_bins", basics.VOTE_BINS_SQL),
     ("vote_bin_type_share", basics.VOTE_BIN_TYPE_SHARE_SQL),
+    ("palette_slots", basics.PALETTE_SLOTS_SQL),
     ("runtime_hist", basics.RUNTIME_HIST_SQL),
     ("runtime_mean_by_year", basics.RUNTIME_MEAN_BY_YEAR_SQL),
 ]

@@ -40,3 +40,19 @@ def test_split_exact_arithmetic(spark):
            .select(features.is_test(features.F.col("tconst")).alias("t")).collect()]
     want = [((int(t[2:]) * 2654435761 + 42) % 4294967296) % 5 == 0 for (t,) in rows]
     assert got == want
+
+
+def test_encoder_stage_matches_feature_rows(spark, root):
+    from cinelake.ml.encoders import PeopleTargetEncoder
+    from cinelake.plans.titles import build_titles
+    from cinelake.sources.tables import Sources
+    prep = features.prepared(build_titles(Sources(spark, root)))
+    model = PeopleTargetEncoder().fit(prep.filter("NOT is_test"))
+    wide = model.transform(prep)
+    assert wide.count() == prep.count()
+    long = {(r.tconst, r.feature): r.value for r in features.ml_people_features(prep).collect()}
+    row = wide.orderBy("tconst").first()
+    for c in features.PEOPLE_COLUMNS:
+        for stat in ("IMDBRating_mean", "IMDBVotes_max"):
+            name = f"{c}_{stat}"
+            assert abs(row[name] - long[(row.tconst, name)]) < 1e-9
