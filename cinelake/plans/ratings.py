@@ -101,6 +101,13 @@ def rating_box_by_country(titles: DataFrame, countries: DataFrame, k: int = 10)
     return box.select("code", "country_name", *BOX_COLUMNS)
 
 
+def rating_box_by_decade(titles: DataFrame) -> DataFrame:
+    """Box statistics of ratings per type and release decade: how each type's rating spread moved over time."""
+    dated = titles.filter(F.col("StartYear").isNotNull()).withColumn(
+        "decade", (F.floor(F.col("StartYear") / 10) * 10).cast("int"))
+    return box_stats(dated, ["Type", "decade"], "IMDBRating").select("Type", "decade", *BOX_COLUMNS)
+
+
 def rating_by_year(titles: DataFrame) -> DataFrame:
     """Mean rating per type and release year."""
     return titles.filter(F.col("StartYear").isNotNull()).groupBy("Type", "StartYear").agg(
@@ -246,3 +253,7 @@ k AS (SELECT * FROM (VALUES ('IMDBVotes'), ('TMDBVotes'), ('IMDBRating'), ('TMDB
 SELECT k.measure, coalesce(n, 0) AS n, q1, median, q3, whisker_low, whisker_high, n_outliers
 FROM k LEFT JOIN b USING (measure)
 """
+
+RATING_BOX_BY_DECADE_SQL = box_sql(
+    "SELECT Type, CAST(floor(StartYear / 10) * 10 AS INTEGER) AS decade, IMDBRating FROM titles "
+    "WHERE StartYear IS NOT NULL", "Type, decade", "IMDBRating")

@@ -134,6 +134,10 @@ def rating_box_by_country(spark: SparkSession, root: str, k: int = 10) -> DataFr
     return ratings.rating_box_by_country(titles_plan.build_titles(src), src.countries, k)
 
 
+def rating_box_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_box_by_decade(_titles(spark, root))
+
+
 def rating_by_year(spark: SparkSession, root: str) -> DataFrame:
     return ratings.rating_by_year(_titles(spark, root))
 

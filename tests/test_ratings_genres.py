@@ -15,6 +15,7 @@ CASES = [
     ("country_rating_rows", ratings.COUNTRY_RATING_ROWS_SQL),
     ("rating_median_by_country", ratings.RATING_MEDIAN_BY_COUNTRY_SQL),
     ("rating_box_by_country", ratings.RATING_BOX_BY_COUNTRY_SQL),
+    ("rating_box_by_decade", ratings.RATING_BOX_BY_DECADE_SQL),
     ("rating_by_year", ratings.RATING_BY_YEAR_SQL),
     ("rating_by_runtime", ratings.RATING_BY_RUNTIME_SQL),
     ("rating_sources_compare", ratings.RATING_SOURCES_COMPARE_SQL),
