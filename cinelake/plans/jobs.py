@@ -12,6 +12,7 @@ was written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from cinelake.sources.sinks import output_root, write_version
 from cinelake.sources.tables import Sources
 
 DEFAULT_FOLDER = "cinelake"
+# How many independent tables a job writes at the same time.
+WRITE_CONCURRENCY = 4
 
 
 def _marts(countries: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -73,6 +76,17 @@ class TableWriter:
         self.written.append((name, path))
         return self.spark.read.parquet(path)
 
+    def write_all(self, tables: dict[str, DataFrame], concurrency: int = WRITE_CONCURRENCY) -> None:
+        """Write independent tables as concurrent Spark jobs; the report keeps the given order.
+
+        Small tables leave most executors idle when written one after another;
+        submitting several jobs at once keeps the cluster busy.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            paths = dict(zip(tables, pool.map(
+                lambda item: write_version(item[1], join_path(self.root, item[0])), tables.items())))
+        self.written.extend((name, paths[name]) for name in tables)
+
     def report(self, label: str = "table_name") -> DataFrame:
         parts = [self.spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows"))
                  .select(F.lit(n).alias(label), "n_rows") for n, p in self.written]
@@ -95,13 +109,11 @@ def write_titles(src: Sources, w: TableWriter) -> DataFrame:
 
 
 def write_marts(titles: DataFrame, countries: DataFrame, w: TableWriter) -> None:
-    for name, fn in _marts(countries).items():
-        w.write(name, fn(titles))
+    w.write_all({name: fn(titles) for name, fn in _marts(countries).items()})
 
 
 def write_network(titles: DataFrame, w: TableWriter) -> None:
-    for name, fn in NETWORK_TABLES.items():
-        w.write(name, fn(titles))
+    w.write_all({name: fn(titles) for name, fn in NETWORK_TABLES.items()})
 
 
 def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -182,11 +182,10 @@ def role_entries(titles: DataFrame, roles: list[str], keep: list[str]) -> DataFr
 def distinct_people_approx(titles: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct names per role list, with fixed memory per role (HyperLogLog++)."""
     entries = role_entries(titles, ROLES, [])
-    wide = entries.agg(*[
-        F.approx_count_distinct(F.when(F.col("Role") == F.lit(r), F.col("Person")), rsd).alias(r) for r in ROLES
-    ])
-    rows = [F.struct(F.lit(r).alias("Role"), F.col(r).cast("bigint").alias("n_people")) for r in ROLES]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    per_role = entries.groupBy("Role").agg(F.approx_count_distinct("Person", rsd).alias("_n"))
+    roles = titles.sparkSession.range(1).select(F.explode(F.array(*[F.lit(r) for r in ROLES])).alias("Role"))
+    return roles.join(F.broadcast(per_role), "Role", "left").select(
+        "Role", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_people"))
 
 
 # Reference SQL (DuckDB) for ``build_titles`` at default parameters, over views
