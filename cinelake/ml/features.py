@@ -227,7 +227,7 @@ def ml_features(titles: DataFrame) -> DataFrame:
     return feats.unionByName(targets)
 
 
-# -- reference SQL (DuckDB) over ``titles`` ----------------------------------------------------------------------
+# -- check SQL (DuckDB) over ``titles`` ----------------------------------------------------------------------
 
 _EXCERPT_SQL = "SELECT * FROM titles WHERE Type = 'Movies' AND IMDBVotes >= 10000"
 _BUDGET_SQL = "(CASE WHEN b0 = 0 THEN m.med ELSE b0 END)"

@@ -110,7 +110,7 @@ def palette_slots(titles: DataFrame, n_colors: int = 10) -> DataFrame:
     return ranked.select("Type", ((F.col("_pos") - 1) % F.lit(n_colors)).cast("int").alias("slot"))
 
 
-# Reference SQL (DuckDB) over ``titles`` at default parameters.
+# Check SQL (DuckDB) over ``titles`` at default parameters.
 CATALOGUE_EXCERPT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY IMDBRating DESC, tconst) AS INTEGER) AS rank, tconst, PrimaryTitle, Type,
   StartYear, IMDBRating, IMDBVotes, Genres, Directors, Actors

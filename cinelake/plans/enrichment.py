@@ -155,7 +155,7 @@ def enrichment_upsert(enrichment: DataFrame, find: DataFrame, detail: DataFrame)
     return keyed_upsert(enrichment.select(*ENRICHMENT_COLUMNS), entries.select(*ENRICHMENT_COLUMNS), "tconst")
 
 
-# -- reference SQL (DuckDB) over views named after the source tables ---------------------------------------------
+# -- check SQL (DuckDB) over views named after the source tables ---------------------------------------------
 
 _VALID = "(json_valid({b}) AND trim({b}) LIKE '{{%' AND trim({b}) LIKE '%}}')"
 

@@ -130,7 +130,7 @@ def money_people_top(titles: DataFrame, metric: str = "Revenue", n: int = 20) ->
                       F.array_join("Movies", "<br>").alias("hovertext"))
 
 
-# -- reference SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
+# -- check SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
 
 ROI_TABLE_SQL = """
 SELECT tconst, PrimaryTitle, Budget, Revenue, StartYear, IMDBVotes, IMDBRating, Genres, Directors, Actors,

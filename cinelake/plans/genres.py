@@ -123,7 +123,7 @@ def genre_share_by_year(titles: DataFrame, genres: Sequence[str] | None = None)
     return per.select("Genre", "StartYear", "share", "n")
 
 
-# -- reference SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
+# -- check SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
 
 GENRE_TITLES_SQL = """
 SELECT DISTINCT tconst, unnest(Genres) AS Genre, Type, StartYear, IMDBRating, IMDBVotes, OriginCountry

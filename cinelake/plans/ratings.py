@@ -151,10 +151,10 @@ def rating_quantiles_approx(titles: DataFrame, accuracy: int = 10000) -> DataFra
     return approx_quartiles(titles, ["Type"], "IMDBRating", accuracy)
 
 
-# -- reference SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
+# -- check SQL (DuckDB) over ``titles`` at default parameters ------------------------------------------------
 
 def box_sql(source: str, groups: str, value: str) -> str:
-    """Reference SQL for box statistics of ``value`` per ``groups`` over the relation ``source``."""
+    """Check SQL for box statistics of ``value`` per ``groups`` over the relation ``source``."""
     gsel = f"{groups}, " if groups else ""
     return f"""
 WITH v AS (SELECT {gsel}CAST({value} AS DOUBLE) AS x FROM ({source}) s WHERE {value} IS NOT NULL),

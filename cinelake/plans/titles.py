@@ -188,7 +188,7 @@ def distinct_people_approx(titles: DataFrame, rsd: float = 0.02) -> DataFrame:
         "Role", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_people"))
 
 
-# Reference SQL (DuckDB) for ``build_titles`` at default parameters, over views
+# Check SQL (DuckDB) for ``build_titles`` at default parameters, over views
 # named after the source tables; the other questions' SQL reads it as ``titles``.
 TITLES_SQL = r"""
 SELECT r.tconst,

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet files."""
+"""Compare a Spark result with check SQL run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ TABLES = [
 
 
 def with_titles(sql: str) -> str:
-    """Wrap a question's SQL so it can read ``titles`` built by the reference SQL."""
+    """Wrap a question's SQL so it can read ``titles`` built by the check SQL."""
     return f"WITH titles AS ({TITLES_SQL}) SELECT * FROM ({sql})"
 
 

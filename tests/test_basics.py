@@ -1,4 +1,4 @@
-"""Catalogue basics against the reference SQL at sf0.01."""
+"""Catalogue basics against the check SQL at sf0.01."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Enrichment questions against the reference SQL, plus idempotence and edge cases."""
+"""Enrichment questions against the check SQL, plus idempotence and edge cases."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Learning features against the reference SQL at sf0.01."""
+"""Learning features against the check SQL at sf0.01."""
 
 import pytest
 

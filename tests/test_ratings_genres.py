@@ -1,4 +1,4 @@
-"""Rating and genre questions against the reference SQL at sf0.01."""
+"""Rating and genre questions against the check SQL at sf0.01."""
 
 import pytest
 

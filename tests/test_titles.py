@@ -1,4 +1,4 @@
-"""The canonical titles table and its building blocks against the reference SQL."""
+"""The canonical titles table and its building blocks against the check SQL."""
 
 from cinelake import queries
 from cinelake.plans import titles
