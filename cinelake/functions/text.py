@@ -7,11 +7,35 @@ from pyspark.sql import functions as F
 
 # The catalogue dumps spell a missing field as this text.
 MISSING_TEXT = "\\N"
+# A plain integer: optional minus sign, then digits only, nothing around them.
+PLAIN_INT_PATTERN = "\\A-?[0-9]+\\z"
+
+# The same parsers are offered as SQL expression text (for selectExpr / F.expr): a wide
+# projection then costs one call into the JVM per column instead of one per sub-expression.
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(name: str) -> str:
+    return f"nullif(`{name}`, {sql_string(MISSING_TEXT)})"
+
+
+def plain_int_sql(name: str) -> str:
+    value = missing_sql(name)
+    return f"CASE WHEN {value} RLIKE {sql_string(PLAIN_INT_PATTERN)} THEN try_cast({value} AS INT) END"
+
+
+def split_list_sql(name: str) -> str:
+    return f"split(coalesce({missing_sql(name)}, ''), ',')"
 
 
 def missing(c: Column | str) -> Column:
     """The dump's ``\\N`` text becomes a real null; everything else is kept byte for byte."""
-    c = F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        return F.expr(missing_sql(c))
     return F.when(c == F.lit(MISSING_TEXT), F.lit(None).cast("string")).otherwise(c)
 
 
@@ -21,12 +45,16 @@ def plain_int(c: Column | str) -> Column:
     ``Reality-TV`` in a runtime, blanks or decimals give null instead of failing the
     job; values outside the int range give null too.
     """
+    if isinstance(c, str):
+        return F.expr(plain_int_sql(c))
     c = missing(c)
-    return F.when(c.rlike("\\A-?[0-9]+\\z"), c.try_cast("int"))
+    return F.when(c.rlike(PLAIN_INT_PATTERN), c.try_cast("int"))
 
 
 def split_list(c: Column | str) -> Column:
     """Comma list to array; a missing list gives ``['']`` (one empty element)."""
+    if isinstance(c, str):
+        return F.expr(split_list_sql(c))
     return F.split(F.coalesce(missing(c), F.lit("")), ",")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import missing, plain_int, split_list
+from cinelake.functions.text import missing_sql, plain_int_sql, split_list_sql, sql_string
 from cinelake.operators.joins import hot_key_join
 from cinelake.schemas import (
     EXCLUDED_TYPES,
@@ -29,28 +29,29 @@ from cinelake.sources.tables import Sources
 DEFAULT_LINK_PREFIX = "https://www.imdb.com/title/"
 
 
-def display_type(raw: Column) -> Column:
-    """Raw catalogue type to display type (exact, case-sensitive); null when unmapped."""
-    expr = None
-    for src, dst in TYPE_MAP.items():
-        cond = raw == F.lit(src)
-        expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
-    return expr
+def display_type_sql(name: str) -> str:
+    """SQL: raw catalogue type to display type (exact, case-sensitive); null when unmapped."""
+    cases = " ".join(f"WHEN {sql_string(src)} THEN {sql_string(dst)}" for src, dst in TYPE_MAP.items())
+    return f"CASE `{name}` {cases} END"
+
+
+def display_type(raw: str) -> Column:
+    return F.expr(display_type_sql(raw))
 
 
 def clean_basics(basics: DataFrame) -> DataFrame:
     """Catalogue rows with typed columns; rows whose raw type does not map are dropped."""
-    return basics.select(
+    return basics.selectExpr(
         "tconst",
-        missing("primaryTitle").alias("PrimaryTitle"),
-        missing("originalTitle").alias("OriginalTitle"),
-        display_type(F.col("titleType")).alias("Type"),
-        plain_int("startYear").alias("StartYear"),
-        plain_int("endYear").alias("EndYear"),
-        split_list("genres").alias("Genres"),
-        plain_int("runtimeMinutes").alias("Runtime"),
-        plain_int("isAdult").alias("Adult"),
-    ).filter(F.col("Type").isNotNull())
+        f"{missing_sql('primaryTitle')} AS PrimaryTitle",
+        f"{missing_sql('originalTitle')} AS OriginalTitle",
+        f"{display_type_sql('titleType')} AS Type",
+        f"{plain_int_sql('startYear')} AS StartYear",
+        f"{plain_int_sql('endYear')} AS EndYear",
+        f"{split_list_sql('genres')} AS Genres",
+        f"{plain_int_sql('runtimeMinutes')} AS Runtime",
+        f"{plain_int_sql('isAdult')} AS Adult",
+    ).filter("Type IS NOT NULL")
 
 
 def people_credits(principals: DataFrame, names: DataFrame, categories: list[str] | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def people_credits(principals: DataFrame, names: DataFrame, categories: list[str
     people = names.select("nconst", "primaryName")
     named = hot_key_join(credits, people, "nconst")
     lists = [
-        F.array_sort(F.collect_list(F.when(F.col("category") == F.lit(cat), F.col("primaryName")))).alias(role)
+        F.expr(f"array_sort(collect_list(CASE WHEN category = {sql_string(cat)} THEN primaryName END)) AS {role}")
         for role, cat in ROLE_CATEGORIES
     ]
     return named.groupBy("tconst").agg(*lists)
@@ -80,8 +81,8 @@ def enrichment_by_title(enrichment: DataFrame) -> DataFrame:
     cols = ["originalLanguage", "originCountry", "Budget", "Revenue", "TMDBVotes", "TMDBRating"]
     return (
         enrichment.groupBy("tconst")
-        .agg(F.max(F.struct(*cols)).alias("_e"))
-        .select("tconst", *[F.col(f"_e.{c}").alias(c) for c in cols])
+        .agg(F.expr(f"max(struct({', '.join(cols)})) AS _e"))
+        .selectExpr("tconst", *[f"_e.{c} AS {c}" for c in cols])
     )
 
 
@@ -97,34 +98,25 @@ def build_titles(src: Sources, min_votes: int = 100, link_prefix: str = DEFAULT_
     basics = clean_basics(src.title_basics)
     people = people_credits(src.title_principals, src.name_basics, [c for _, c in ROLE_CATEGORIES])
     enrich = enrichment_by_title(src.enrichment)
-    empty = F.array().cast("array<string>")
     joined = (
         ratings.join(basics, "tconst")
         .join(people, "tconst", "left")
         .join(enrich, "tconst", "left")
     )
+    empty = "CAST(array() AS array<string>)"
     out = {
-        "tconst": F.col("tconst"),
-        "Link": F.concat(F.lit(link_prefix), F.col("tconst")),
-        "PrimaryTitle": F.col("PrimaryTitle"),
-        "OriginalTitle": F.col("OriginalTitle"),
-        "OriginalLanguage": F.col("originalLanguage"),
-        "OriginCountry": F.coalesce(F.col("originCountry"), empty),
-        "Type": F.col("Type"),
-        "StartYear": F.col("StartYear"),
-        "EndYear": F.col("EndYear"),
-        "Genres": F.col("Genres"),
-        "Runtime": F.col("Runtime"),
-        "Budget": F.col("Budget").cast("double"),
-        "Revenue": F.col("Revenue").cast("double"),
-        "Adult": F.col("Adult"),
-        "IMDBRating": F.col("IMDBRating").cast("double"),
-        "IMDBVotes": F.col("IMDBVotes").cast("bigint"),
-        "TMDBRating": F.col("TMDBRating").cast("double"),
-        "TMDBVotes": F.col("TMDBVotes").cast("bigint"),
-        **{role: F.coalesce(F.col(role), empty) for role in ROLES},
+        "Link": f"concat({sql_string(link_prefix)}, tconst)",
+        "OriginalLanguage": "originalLanguage",
+        "OriginCountry": f"coalesce(originCountry, {empty})",
+        "Budget": "CAST(Budget AS DOUBLE)",
+        "Revenue": "CAST(Revenue AS DOUBLE)",
+        "IMDBRating": "CAST(IMDBRating AS DOUBLE)",
+        "IMDBVotes": "CAST(IMDBVotes AS BIGINT)",
+        "TMDBRating": "CAST(TMDBRating AS DOUBLE)",
+        "TMDBVotes": "CAST(TMDBVotes AS BIGINT)",
+        **{role: f"coalesce({role}, {empty})" for role in ROLES},
     }
-    return joined.select(*[out[name].alias(name) for name, _ in TITLES_COLUMNS])
+    return joined.selectExpr(*[f"{out.get(name, name)} AS {name}" for name, _ in TITLES_COLUMNS])
 
 
 def movie_excerpt(titles: DataFrame, min_votes: int = 10000) -> DataFrame:
