@@ -43,6 +43,9 @@ def hot_key_join(big: DataFrame, small: DataFrame, key: str | list[str], hot_sha
     total = key_rows.agg(F.sum("_rows")).scalar()
     hot = key_rows.filter(F.col("_rows") >= total * F.lit(hot_share)).select(*keys)
     hot_dim = small.join(F.broadcast(hot), keys, "left_semi")
-    hot_part = big.join(F.broadcast(hot), keys, "left_semi").join(F.broadcast(hot_dim), keys, how)
+    # An inner join with the hot dimension rows already keeps hot keys only; a left join
+    # must first be cut to the hot keys so cold rows are not emitted twice.
+    hot_big = big if how == "inner" else big.join(F.broadcast(hot), keys, "left_semi")
+    hot_part = hot_big.join(F.broadcast(hot_dim), keys, how)
     cold_part = big.join(F.broadcast(hot), keys, "left_anti").join(small, keys, how)
     return hot_part.unionByName(cold_part)
