@@ -105,6 +105,10 @@ def read_dump_tsv(spark: SparkSession, path: str, table: str, partitions: int |
     return df.repartition(partitions) if partitions else df
 
 
+# Landed timestamps keep microseconds (retries and repeats are ordered by them).
+LANDED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def read_landed_json(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read landed enrichment answers stored as JSON lines, one answer per line."""
-    return spark.read.schema(SOURCE_SCHEMAS[table]).json(path)
+    return spark.read.schema(SOURCE_SCHEMAS[table]).option("timestampNTZFormat", LANDED_TIMESTAMP_FORMAT).json(path)

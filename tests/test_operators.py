@@ -190,3 +190,13 @@ def test_missing_enrichment_reads_empty(spark, small_root, tmp_path):
     assert titles.filter("OriginalLanguage IS NOT NULL OR size(OriginCountry) > 0").count() == 0
     with pytest.raises(FileNotFoundError):
         src.countries.count()
+
+
+def test_landed_json_round_trip(spark, small_root, tmp_path):
+    from cinelake.sources.tables import LANDED_TIMESTAMP_FORMAT, Sources, read_landed_json
+    src = Sources(spark, small_root).find_responses
+    out = str(tmp_path / "landed")
+    src.write.option("timestampNTZFormat", LANDED_TIMESTAMP_FORMAT).json(out)
+    back = read_landed_json(spark, out, "find_responses")
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
