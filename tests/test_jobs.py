@@ -20,7 +20,7 @@ def test_build_marts_counts_match_questions(spark, small_root):
     second = latest_version(spark, table)
     assert first != second
     a, b = spark.read.parquet(first), spark.read.parquet(second)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
 def test_collaboration_graph_tables(spark, small_root):

@@ -199,4 +199,4 @@ def test_landed_json_round_trip(spark, small_root, tmp_path):
     src.write.option("timestampNTZFormat", LANDED_TIMESTAMP_FORMAT).json(out)
     back = read_landed_json(spark, out, "find_responses")
     assert back.schema == src.schema
-    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))

@@ -24,7 +24,7 @@ def _land_in_chunks(spark, df, folder, n_chunks, first, last):
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
 def test_stream_equals_batch_with_restart(spark, small_root):
