@@ -8,7 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, mixing, near_duplicates, token_files, toxicity
+from cinelake.llm import (
+    decontamination,
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    token_files,
+    toxicity,
+    url_rules,
+    vector_search,
+)
 from cinelake.llm.common import shared_dir
 
 
@@ -64,3 +74,33 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity_model(spark, docs, root)).select(
         "doc_id", _kept_for_testing("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+# Which parts of the web to leave out, as (host, path, verdict).
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every page's URL by the longest rule that fits it; without one it is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.apply_url_rules(_table(spark, root, "pages"), rules)
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Name the licences that each document states, with the licence sentences found in it."""
+    return licenses.scan_licenses(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that an earlier line repeats, exactly or but for one word."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product."""
+    return vector_search.top_matches(_table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
