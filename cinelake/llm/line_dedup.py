@@ -3,11 +3,13 @@
 Two lines are one word apart if leaving out one word makes them equal: the same word's place in both, or one word of
 the longer only. So each line is stored under hashes of all its variants with one word left out, and lines that meet
 under a hash are compared. Most lines have no such neighbour, so variants are made only for lines that share half of
-their words, at the start or at the end, with another line: one change leaves one of the halves intact.
+their words, at the start or at the end, with another line: one change leaves one of the halves intact. The shared
+halves are marked in a bitmap of fixed size, which lets a few other lines pass but misses none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cinelake.llm.common import cut_lineage, map_columns
+from cinelake.llm.common import cut_lineage, map_columns, stored
 
 MODULUS, BASE = (1 << 61) - 1, 1_000_003
 
@@ -56,89 +58,104 @@ def within_one_word(a: str, b: str) -> bool:
     return a[start + (len(a) == len(b)) :] == b[start + 1 :]
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 5, bitmap_bits: int = 26) -> DataFrame:
     """Return (doc_id, line, first_doc, first_line, kind) of every line that an earlier line makes redundant.
 
     Lines are what line breaks separate, numbered from 0, and compared by their words in lower case. ``kind`` is
     ``exact``, or ``near`` if an earlier line is one word apart; earlier is a smaller doc_id, then a smaller number.
     Lines of fewer than ``min_words`` words are never redundant. Null and empty texts have no such lines, and rows
-    without a doc_id take no part. Rows that repeat a doc_id count as one document.
+    without a doc_id take no part. Rows that repeat a doc_id count as one document. The bitmap of shared halves has
+    two to the power ``bitmap_bits`` bits; more bits save work on very large inputs and change no result.
     """
-    lines = cut_lineage(_line_table(docs, min_words))
-    firsts = cut_lineage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.first("halves").alias("halves")))
-    halves = firsts.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("hash").alias("n")).where("n > 1").select("half")
-    wanted = halves.join(shared, "half").select("hash").distinct()
-    # Only the first occurrence of each line with a possible neighbour is fetched, as whole text.
-    texts = cut_lineage(_texts(docs, firsts.join(wanted, "hash").select("hash", "first")))
-    near = _near_firsts(texts)
-    exact = lines.join(firsts.select("hash", "first"), "hash").join(near, "hash", "left")
-    return exact.where("earlier IS NOT NULL OR place <> first").select(
-        "place.doc_id", "place.line",
-        F.coalesce("earlier", "first")["doc_id"].alias("first_doc"), F.coalesce("earlier", "first")["line"].alias("first_line"),
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    lines = stored(_line_table(docs, min_words))
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    near = cut_lineage(_near_lines(_lines_with_neighbours(docs, lines, min_words, bitmap_bits)))
+    found = lines.select("doc_id", "line", "hash").join(firsts, "hash").join(near, "hash", "left")
+    original = F.coalesce("earlier", "first")
+    return found.where("earlier IS NOT NULL OR struct(doc_id, line) <> first").select(
+        "doc_id", "line", original["doc_id"].alias("first_doc"), original["line"].alias("first_line"),
         F.when(F.col("earlier").isNotNull(), "near").otherwise("exact").alias("kind"),
     ).distinct()
 
 
+def _long_lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[object, int, list[bytes]]]:
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for number, line in enumerate((text or "").lower().encode().split(b"\n")):
+            words = line.split()
+            if len(words) >= min_words:
+                yield doc_id, number, words
+
+
+def _line_hash(words: list[bytes]) -> int:
+    return xxh64_intdigest(b" ".join(words)) - (1 << 63)
+
+
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """(place, hash, halves) of each line that is long enough."""
+    """(doc_id, line, hash, halves) of each line that is long enough."""
 
     def make(batch: pa.RecordBatch) -> dict[str, object]:
-        out: dict[str, list] = {"place": [], "hash": [], "halves": []}
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            for number, line in enumerate((text or "").lower().split("\n")):
-                words = line.encode().split()
-                if len(words) >= min_words:
-                    out["place"].append({"doc_id": doc_id, "line": number})
-                    out["hash"].append(xxh64_intdigest(b" ".join(words)) - (1 << 63))
-                    out["halves"].append(sorted(half_keys(words)))
-        return out
+        rows = [(doc, number, _line_hash(words), sorted(half_keys(words))) for doc, number, words in _long_lines(batch, min_words)]
+        return {name: [row[i] for row in rows] for i, name in enumerate(("doc_id", "line", "hash", "halves"))}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    given = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    return map_columns(given, make, f"place struct<doc_id: {kind}, line: int>, hash long, halves array<long>", rows=500)
+    return map_columns(docs, make, f"doc_id {kind}, line int, hash long, halves array<long>", rows=500)
 
 
-def _texts(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(hash, first, text) of the given lines; documents are joined with the numbers of their lines."""
-    numbers = firsts.groupBy(F.col("first.doc_id").alias("doc")).agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
-    held = docs.select("doc_id", "text").join(numbers, F.col("doc_id") == F.col("doc")).select(
-        F.split(F.lower("text"), "\n").alias("lines"), F.explode("wanted").alias("one")
+def _lines_with_neighbours(docs: DataFrame, lines: DataFrame, min_words: int, bitmap_bits: int) -> DataFrame:
+    """(hash, place, text) of the first of each different line that shares a half with another one."""
+    halves = lines.select("hash", F.explode("halves").alias("half")).groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b"))
+    bit = F.expr(f"(half & {(1 << bitmap_bits) - 1}L) + 1")
+    parts = halves.where("a <> b").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
-    return held.select("one.hash", "one.first", F.expr("lines[one.first.line]").alias("text")).dropDuplicates(["hash"])
+    bitmap = bytearray(max(1 << bitmap_bits >> 3, 4096))
+    for part, bits in parts.collect():
+        bitmap[(part - 1) * 4096 : part * 4096] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(bitmap))
+
+    def make(batch: pa.RecordBatch) -> dict[str, object]:
+        marks, mask = shared.value, (1 << bitmap_bits) - 1
+        out: dict[str, list] = {"hash": [], "place": [], "text": []}
+        for doc_id, number, words in _long_lines(batch, min_words):
+            if any(marks[(half & mask) >> 3] >> (half & 7) & 1 for half in half_keys(words)):
+                out["hash"].append(_line_hash(words))
+                out["place"].append({"doc_id": doc_id, "line": number})
+                out["text"].append(b" ".join(words).decode())
+        return out
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = map_columns(docs, make, f"hash long, place struct<doc_id: {kind}, line: int>, text string", rows=500)
+    return cut_lineage(found.groupBy("hash").agg(F.min(F.struct("place", "text")).alias("one")).select("hash", "one.*"))
 
 
-def _near_firsts(texts: DataFrame) -> DataFrame:
+def _near_lines(lines: DataFrame) -> DataFrame:
     """(hash, earlier): for lines that have one, the earliest line one word apart that comes before them."""
+    place = lines.schema["place"].dataType.simpleString()
 
     def make(batch: pa.RecordBatch) -> dict[str, object]:
-        out: dict[str, list] = {"key": [], "kind": [], "own": []}
-        for own, text in zip(batch.column("own").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            for key, kind in variants(text.encode().split()):
-                out["key"].append(key)
-                out["kind"].append(kind)
-                out["own"].append(own)
+        out: dict[str, list] = {"key": [], "kind": [], "place": []}
+        for own, text in zip(batch.column("place").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            found = variants(text.encode().split())
+            out["key"] += [key for key, _ in found]
+            out["kind"] += [kind for _, kind in found]
+            out["place"] += [own] * len(found)
         return out
 
-    place = texts.schema["first"].dataType.simpleString()
-    own = f"struct<first: {place}, hash: bigint>"
-    keyed = map_columns(texts.select(F.struct("first", "hash").alias("own"), "text"), make, f"key long, kind string, own {own}", rows=500)
-    keyed = cut_lineage(keyed)
+    keyed = map_columns(lines.select("place", "text"), make, f"key long, kind string, place {place}", rows=200)
     # All lines under a key that complement each other are one word apart, so the earliest of them is enough.
-    lowest = keyed.groupBy("key").agg(*[F.min(F.when(F.col("kind") == kind, F.col("own"))).alias(kind) for kind in ("same", "long", "short")])
+    lowest = keyed.groupBy("key").agg(*[F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(kind) for kind in ("same", "long", "short")])
     partner = F.when(F.col("kind") == "same", F.col("same")).when(F.col("kind") == "long", F.col("short")).otherwise(F.col("long"))
     met = keyed.join(lowest.where("same IS NOT NULL OR (long IS NOT NULL AND short IS NOT NULL)"), "key")
-    pairs = met.select("own", partner.alias("other")).where("other.first < own.first").distinct()
-    left = texts.select(F.col("hash").alias("own_hash"), F.col("text").alias("own_text"))
-    right = texts.select(F.col("hash").alias("other_hash"), F.col("text").alias("other_text"))
-    checked = pairs.join(left, F.col("own.hash") == F.col("own_hash")).join(right, F.col("other.hash") == F.col("other_hash"))
+    pairs = met.select("place", partner.alias("earlier")).where("earlier < place").distinct()
+    others = lines.select(F.col("place").alias("earlier"), F.col("text").alias("other_text"))
 
     def verify(batch: pa.RecordBatch) -> dict[str, object]:
-        both = zip(batch.column("own_text").to_pylist(), batch.column("other_text").to_pylist(), strict=True)
+        both = zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist(), strict=True)
         keep = pa.array([within_one_word(*pair) for pair in both], pa.bool_())
         return {name: batch.column(name).filter(keep) for name in ("hash", "earlier")}
 
-    rows = checked.select("own.hash", F.col("other.first").alias("earlier"), "own_text", "other_text")
+    rows = pairs.join(lines, "place").join(others, "earlier").select("hash", "earlier", "text", "other_text")
     return map_columns(rows, verify, f"hash long, earlier {place}").groupBy("hash").agg(F.min("earlier").alias("earlier"))
 
 
@@ -146,7 +163,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` with redundant lines taken out of ``text``, and ``dropped_lines``, the sorted numbers they had."""
     docs = docs.drop("dropped_lines")
     found = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("repeating_doc")).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))
-    joined = docs.join(found, F.col("doc_id") == F.col("repeating_doc"), "left").drop("repeating_doc")
+    joined = docs.join(found.hint("shuffle_hash"), F.col("doc_id") == F.col("repeating_doc"), "left").drop("repeating_doc")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i)), "\n")
     return joined.select(
         *[F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept).alias(name) if name == "text" else F.col(f"`{name}`") for name in docs.columns],
