@@ -9,7 +9,6 @@ ids all earlier parts hold. A document's place in the whole corpus is its part's
 from __future__ import annotations
 
 import os
-import struct
 import uuid
 from collections.abc import Iterator
 from unicodedata import is_normalized
@@ -43,7 +42,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pack = {2: "H", 4: "I"}[self.dtype.itemsize]
+        self.packed = [number.tobytes() for number in np.arange(self.tokenizer.get_vocab_size(), dtype=self.dtype)]
+        self.merge = self.tokenizer.model.tokenize
         self.keep, self.young, self.old = keep, {}, {}
         # Lower-case words of letters alone can go to the vocabulary's merges directly, if it treats them as one piece.
         self.direct = all(self._merged(word) == self._whole(word) for word in ("the", "naïve", "straße", "слово", "語"))
@@ -62,7 +62,8 @@ class WordEncoder:
     def _learn(self, word: str) -> bytes:
         stem = word[:-1] if word[-1:] in (".", ",") else word
         lower = stem.lower()
-        if not (self.direct and lower.isalpha() and is_normalized("NFC", stem)) or "Σ" in stem:
+        composed = stem.isascii() or (is_normalized("NFC", stem) and "Σ" not in stem)
+        if not (self.direct and composed and lower.isalpha()):
             return self._whole(word)
         ids = self.young.get(lower) or self.old.get(lower)
         if ids is None:
@@ -75,14 +76,12 @@ class WordEncoder:
         return self.young[mark]
 
     def _whole(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{self.pack}", *ids)
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
 
     def _merged(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        tokens = self.tokenizer.model.tokenize(word)
-        return struct.pack(f"<{len(tokens)}{self.pack}", *[token.id for token in tokens])
+        return b"".join([self.packed[token.id] for token in self.merge(word)])
 
 
 def write_token_files(
@@ -179,4 +178,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
 
     parts = spark.read.parquet(f"{folder}/parts").select("part", "name", "n_docs", "base", "width")
-    return parts.repartition("part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return parts.repartition(max(1, parts.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
