@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.session import checkpoint_dir
+
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int | None, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` numbered 1..n in ``rank``; ``n=None`` ranks all rows.
@@ -42,12 +44,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
 
     Rows are range-partitioned and sorted within partitions; each row's number
     is its position inside its partition plus the row count of all earlier
-    partitions (a table with one row per partition).
+    partitions (a table with one row per partition). The partitioned rows are
+    stored in the session's checkpoint folder first: planned twice, rows and
+    counts could be cut at different boundaries and would not fit together.
     """
+    checkpoint_dir(df.sparkSession)
     sorted_ = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = sorted_.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * F.lit(1 << 33))
-    )
+    ).checkpoint()
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -56,7 +61,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
     ).select("_pid", "_offset")
     return (
         numbered.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("int"))
+        .withColumn(rank, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long"))
         .drop("_pid", "_pos", "_offset")
     )
 

@@ -23,5 +23,7 @@ def keyed_upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     table, so the operation is idempotent.
     """
     cols = current.columns
-    kept = current.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*cols))
+    old = current.select(F.col(key).alias("_old_key"), F.struct(*cols).alias("_old"))
+    new = updates.select(F.col(key).alias("_new_key"), F.struct(*cols).alias("_new"))
+    joined = old.join(new, F.col("_old_key") == F.col("_new_key"), "full_outer")
+    return joined.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")

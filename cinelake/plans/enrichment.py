@@ -26,9 +26,15 @@ def _newest_first() -> list[Column]:
 
 
 def is_complete_object(body: Column) -> Column:
-    """True when ``body`` is one complete JSON object (cut-off or non-object text is not)."""
-    t = F.trim(body)
-    return t.startswith("{") & t.endswith("}") & F.try_parse_json(body).isNotNull()
+    """True when ``body`` is one complete JSON object (cut-off, non-object or trailing text is not).
+
+    Blanks around it and repeated keys are fine. As the only item of a list and
+    as the only value of an object, text that closes the wrapping early or
+    leaves it open fails one of the two parses.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    keys = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))))
+    return body.rlike(r"^\s*\{") & F.coalesce((items == 1) & (keys == 1), F.lit(False))
 
 
 def unusable_reason(status: Column, body: Column) -> Column:
@@ -143,6 +149,18 @@ def enrichment_work_list(ratings: DataFrame, enrichment: DataFrame, min_votes: i
     return wanted.join(enrichment.select("tconst"), "tconst", "left_anti")
 
 
+def missing_enrichment(ratings: DataFrame, enrichment: DataFrame, min_votes: int = MIN_WORK_VOTES) -> DataFrame:
+    """Rated titles that still lack data, with the reason: no row at all ('missing'), or one that holds nothing."""
+    wanted = ratings.filter(F.col("numVotes") >= F.lit(max(int(min_votes), MIN_WORK_VOTES))).select("tconst", "numVotes")
+    values = [F.col(c).isNull() for c in ENRICHMENT_COLUMNS if c not in ("tconst", "originCountry")]
+    nothing = F.coalesce(F.size("originCountry"), F.lit(0)) <= 0
+    for value in values:
+        nothing = nothing & value
+    rows = enrichment.groupBy("tconst").agg(F.min(nothing).alias("empty"))
+    reason = F.when(F.col("empty").isNull(), F.lit("missing")).when(F.col("empty"), F.lit("empty"))
+    return wanted.join(rows, "tconst", "left").select("tconst", "numVotes", reason.alias("reason")).filter("reason IS NOT NULL")
+
+
 def work_list_report(work_list: DataFrame) -> DataFrame:
     """Size of a work list and the estimated fetch time in whole seconds."""
     return work_list.agg(F.count(F.lit(1)).alias("n")).select(

@@ -11,6 +11,7 @@ was written.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,7 @@ from cinelake.plans import enrichment, finances, genres, graph, people, ratings
 from cinelake.plans.titles import build_titles, movie_excerpt, title_type_audit
 from cinelake.schemas import ENRICHMENT
 from cinelake.session import join_path
-from cinelake.sources.sinks import output_root, write_version
+from cinelake.sources.sinks import latest_version, output_root, write_version
 from cinelake.sources.tables import Sources
 
 DEFAULT_FOLDER = "cinelake"
@@ -141,6 +142,21 @@ def upsert_enrichment(src: Sources, w: TableWriter) -> DataFrame:
     return w.write("enrichment", table).select(*[f.name for f in ENRICHMENT.fields])
 
 
+def resume_enrichment(spark: SparkSession, root: str, out: str | None = None, min_votes: int = 100) -> DataFrame:
+    """Apply all landed answers, write the new enrichment table, and list from it which titles still lack data.
+
+    A run starts from the newest table that an earlier run over the same
+    sources wrote under ``out``, so an interrupted enrichment goes on where it was.
+    """
+    src = Sources(spark, root)
+    runs = join_path(output_root(spark, out), "enrichment_runs", hashlib.sha1(root.encode()).hexdigest()[:16])
+    newest = latest_version(spark, runs)
+    current = spark.read.parquet(newest) if newest else src.enrichment
+    table = enrichment.enrichment_upsert(current, src.find_responses, src.detail_responses)
+    written = spark.read.parquet(write_version(table, runs))
+    return enrichment.missing_enrichment(src.title_ratings, written, min_votes)
+
+
 def prepare_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Full refresh: upsert landed enrichment, rebuild titles from it, write all marts and the network."""
     src = Sources(spark, root)

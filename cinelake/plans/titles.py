@@ -96,7 +96,9 @@ def build_titles(src: Sources, min_votes: int = 100, link_prefix: str = DEFAULT_
         "tconst", F.col("averageRating").alias("IMDBRating"), F.col("numVotes").alias("IMDBVotes")
     )
     basics = clean_basics(src.title_basics)
-    people = people_credits(src.title_principals, src.name_basics, [c for _, c in ROLE_CATEGORIES])
+    # Credits of other titles go before names are joined; most of the largest table drops out here.
+    credits = src.title_principals.join(ratings.select("tconst"), "tconst", "left_semi")
+    people = people_credits(credits, src.name_basics, [c for _, c in ROLE_CATEGORIES])
     enrich = enrichment_by_title(src.enrichment)
     joined = (
         ratings.join(basics, "tconst")

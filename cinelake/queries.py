@@ -18,6 +18,11 @@ from cinelake.schemas import DISPLAY_TYPES
 from cinelake.sources.tables import Sources
 
 
+# Questions about people and the network, and those about money, look at titles with at least so many votes only.
+PEOPLE_VOTES = 25000
+MONEY_VOTES = 10000
+
+
 def _titles(spark: SparkSession, root: str, **kw) -> DataFrame:
     return titles_plan.build_titles(Sources(spark, root), **kw)
 
@@ -207,120 +212,120 @@ def genre_share_by_year(spark: SparkSession, root: str, genres=None) -> DataFram
 # -- people -----------------------------------------------------------------------------------------------------
 
 def people_role_credits(spark: SparkSession, root: str, min_votes: int = 25000, types=("Movies",)) -> DataFrame:
-    return people.people_role_credits(_titles(spark, root), min_votes, types)
+    return people.people_role_credits(_titles(spark, root, min_votes=max(100, min_votes)), min_votes, types)
 
 
 def people_stats(spark: SparkSession, root: str, min_count: int = 4) -> DataFrame:
-    return people.people_stats(_titles(spark, root), min_count)
+    return people.people_stats(_titles(spark, root, min_votes=PEOPLE_VOTES), min_count)
 
 
 def people_top_titles(spark: SparkSession, root: str, min_count: int = 4) -> DataFrame:
-    return people.people_top_titles(_titles(spark, root), min_count)
+    return people.people_top_titles(_titles(spark, root, min_votes=PEOPLE_VOTES), min_count)
 
 
 def people_leaderboard(spark: SparkSession, root: str, role: str = "Actors", metric: str = "Count",
                        n: int | None = 10) -> DataFrame:
-    return people.people_leaderboard(_titles(spark, root), role, metric, n)
+    return people.people_leaderboard(_titles(spark, root, min_votes=PEOPLE_VOTES), role, metric, n)
 
 
 def person_profile(spark: SparkSession, root: str, role: str = "Actors", name: str | None = None) -> DataFrame:
     """Profile of ``name`` in ``role``; without a name, of the role's most credited person."""
     src = Sources(spark, root)
-    return people.person_profile(titles_plan.build_titles(src), src.countries, role, name)
+    return people.person_profile(titles_plan.build_titles(src, min_votes=PEOPLE_VOTES), src.countries, role, name)
 
 
 def person_genres(spark: SparkSession, root: str, role: str = "Actors", name: str | None = None) -> DataFrame:
-    return people.person_genres(_titles(spark, root), role, name)
+    return people.person_genres(_titles(spark, root, min_votes=PEOPLE_VOTES), role, name)
 
 
 def person_countries(spark: SparkSession, root: str, role: str = "Actors", name: str | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return people.person_countries(titles_plan.build_titles(src), src.countries, role, name)
+    return people.person_countries(titles_plan.build_titles(src, min_votes=PEOPLE_VOTES), src.countries, role, name)
 
 
 def person_timeline(spark: SparkSession, root: str, role: str = "Actors", name: str | None = None) -> DataFrame:
-    return people.person_timeline(_titles(spark, root), role, name)
+    return people.person_timeline(_titles(spark, root, min_votes=PEOPLE_VOTES), role, name)
 
 
 def person_rating_box(spark: SparkSession, root: str, role: str = "Actors", name: str | None = None) -> DataFrame:
-    return people.person_rating_box(_titles(spark, root), role, name)
+    return people.person_rating_box(_titles(spark, root, min_votes=PEOPLE_VOTES), role, name)
 
 
 # -- finances ---------------------------------------------------------------------------------------------------
 
 def roi_table(spark: SparkSession, root: str, min_votes: int = 10000, min_money: float = 1000) -> DataFrame:
-    return finances.roi_table(_titles(spark, root), min_votes, min_money)
+    return finances.roi_table(_titles(spark, root, min_votes=max(100, min_votes)), min_votes, min_money)
 
 
 def money_coverage(spark: SparkSession, root: str, min_votes: int = 10000, min_money: float = 1000) -> DataFrame:
-    return finances.money_coverage(_titles(spark, root), min_votes, min_money)
+    return finances.money_coverage(_titles(spark, root, min_votes=max(100, min_votes)), min_votes, min_money)
 
 
 def top_revenue(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
-    return finances.top_revenue(_titles(spark, root), limit)
+    return finances.top_revenue(_titles(spark, root, min_votes=MONEY_VOTES), limit)
 
 
 def industry_totals(spark: SparkSession, root: str) -> DataFrame:
-    return finances.industry_totals(_titles(spark, root))
+    return finances.industry_totals(_titles(spark, root, min_votes=MONEY_VOTES))
 
 
 def money_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return finances.money_by_year(_titles(spark, root))
+    return finances.money_by_year(_titles(spark, root, min_votes=MONEY_VOTES))
 
 
 def money_hist(spark: SparkSession, root: str, width: float = 10_000_000) -> DataFrame:
-    return finances.money_hist(_titles(spark, root), width)
+    return finances.money_hist(_titles(spark, root, min_votes=MONEY_VOTES), width)
 
 
 def rating_vs_money(spark: SparkSession, root: str, metric: str = "Revenue") -> DataFrame:
-    return finances.rating_vs_money(_titles(spark, root), metric)
+    return finances.rating_vs_money(_titles(spark, root, min_votes=MONEY_VOTES), metric)
 
 
 def money_by_genre(spark: SparkSession, root: str, sort_metric: str = "Revenue") -> DataFrame:
-    return finances.money_by_genre(_titles(spark, root), sort_metric)
+    return finances.money_by_genre(_titles(spark, root, min_votes=MONEY_VOTES), sort_metric)
 
 
 def money_people(spark: SparkSession, root: str) -> DataFrame:
-    return finances.money_people(_titles(spark, root))
+    return finances.money_people(_titles(spark, root, min_votes=MONEY_VOTES))
 
 
 def money_people_top(spark: SparkSession, root: str, metric: str = "Revenue", n: int = 20) -> DataFrame:
-    return finances.money_people_top(_titles(spark, root), metric, n)
+    return finances.money_people_top(_titles(spark, root, min_votes=MONEY_VOTES), metric, n)
 
 
 # -- collaboration network --------------------------------------------------------------------------------------
 
 def graph_participation(spark: SparkSession, root: str, min_votes: int = 25000,
                         types=("Movies", "Series")) -> DataFrame:
-    return graph.graph_participation(_titles(spark, root), min_votes, types)
+    return graph.graph_participation(_titles(spark, root, min_votes=max(100, min_votes)), min_votes, types)
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_nodes(_titles(spark, root))
+    return graph.graph_nodes(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def graph_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_edges(_titles(spark, root))
+    return graph.graph_edges(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def graph_node_style(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_node_style(_titles(spark, root))
+    return graph.graph_node_style(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def graph_edge_style(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_edge_style(_titles(spark, root))
+    return graph.graph_edge_style(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def graph_degree(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_degree(_titles(spark, root))
+    return graph.graph_degree(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def graph_isolated(spark: SparkSession, root: str) -> DataFrame:
-    return graph.graph_isolated(_titles(spark, root))
+    return graph.graph_isolated(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 def title_cast_lists(spark: SparkSession, root: str) -> DataFrame:
-    return graph.title_cast_lists(_titles(spark, root))
+    return graph.title_cast_lists(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
 # -- enrichment -------------------------------------------------------------------------------------------------
@@ -355,6 +360,11 @@ def enrichment_upsert(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses)
 
 
+def enrichment_resume(spark: SparkSession, root: str, out: str | None = None, min_votes: int = 100) -> DataFrame:
+    """Apply all landed answers, publish the new enrichment table, and list the titles that still lack data."""
+    return jobs.resume_enrichment(spark, root, out, min_votes)
+
+
 def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the streaming upsert over the landing tables under ``root`` and return the target table.
 

@@ -40,6 +40,8 @@ class Sources:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             if name in self.optional:
                 return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"source table {name!r} not found at {path}") from exc

@@ -79,3 +79,27 @@ def test_normalise_rules_on_inline_rows(spark):
     quarantine = {(r.source, r.response_id): r.reason
                   for r in enrichment.response_quarantine(find, detail).collect()}
     assert quarantine == {("find", 5): "bad_json", ("find", 7): "rate_limited"}
+
+
+def test_complete_objects(spark):
+    # made-up bodies, some deliberately corrupted
+    bodies = {
+        '{"a": 1}': True, ' \n{"a": 1}\n': True, '{"a": 1, "a": 2}': True, "{}": True, '\t{"a": {"b": []}}': True,
+        '{"a": 1} junk}': False, '{"a": 1}}': False, '{"a": 1}{"b": 2}': False, '{"a": 1}],[{"b": 2}': False,
+        '{"a": 1}, {"b": 2}': False, '{"a": 1}, "b": {}': False, '{"a": [1, 2': False, "[1]": False, "": False, "1": False,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.ok for r in df.select("body", enrichment.is_complete_object(df.body).alias("ok")).collect()}
+    assert got == bodies
+
+
+def test_resumed_enrichment_starts_from_the_written_table(spark, small_root, tmp_path):
+    from cinelake.sources.tables import Sources
+    first = {tuple(r) for r in queries.enrichment_resume(spark, small_root, str(tmp_path)).collect()}
+    again = {tuple(r) for r in queries.enrichment_resume(spark, small_root, str(tmp_path)).collect()}
+    assert first == again
+    before = {r.tconst for r in queries.enrichment_work_list(spark, small_root).collect()}
+    missing = {t for t, _, reason in first if reason == "missing"}
+    filled = {r.tconst for r in queries.normalise_responses(spark, small_root).collect()}
+    assert missing == before - filled
+    assert {r for _, _, r in first} <= {"missing", "empty"} and Sources(spark, small_root).enrichment.count()

@@ -200,3 +200,25 @@ def test_landed_json_round_trip(spark, small_root, tmp_path):
     back = read_landed_json(spark, out, "find_responses")
     assert back.schema == src.schema
     assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))
+
+
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_global_rank_keeps_every_wide_row(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.range(400_000).select((F.col("id") * 7919 % 400_009).alias("v"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("wide"))
+        got = global_rank(df, [F.desc("v")]).select("rank", "v", F.length("wide").alias("n")).toPandas().sort_values("rank")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got["rank"].tolist() == list(range(1, 400_001))
+    assert got["v"].is_monotonic_decreasing and (got["n"] == 192).all()
+
+
+def test_upsert_replaces_whole_rows_and_can_be_repeated(spark):
+    current = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")], "k string, n int, s string")
+    updates = spark.createDataFrame([("b", None, None), ("c", 4, "w")], "k string, n int, s string")
+    once = keyed_upsert(current, updates, "k")
+    expected = {("a", 1, "x"), ("b", None, None), (None, 3, "z"), ("c", 4, "w")}
+    assert {tuple(r) for r in once.collect()} == expected
+    assert {tuple(r) for r in keyed_upsert(once, updates, "k").collect()} == expected
