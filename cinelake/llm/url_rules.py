@@ -46,7 +46,7 @@ def apply_url_rules(
     null path fits all paths; of equal rules with different verdicts the alphabetically last counts. Pages without a
     URL have an empty host and path. Repeated rows come back as often as given.
 
-    Sorted keys are cut into ``buckets`` at the quantiles of a ``sample`` of pages; the sample sets only how even the
+    Sorted keys are cut into ``buckets`` at the quantiles of about ``sample`` pages; the sample sets only how even the
     buckets are. Each page's key ends in a checksum of its id, so even one URL on many rows is spread. A rule goes to
     every bucket that its interval meets.
     """
@@ -56,7 +56,8 @@ def apply_url_rules(
     def key(page_id: object, host: str, path: str) -> str:
         return f"{host_key(host)}{KEY_END}{path}{KEY_END}{crc32(str(page_id).encode()):08x}"
 
-    some = pages.orderBy(F.xxhash64("page_id", "url")).limit(sample).collect()
+    share = int(1_000_000 * min(1.0, sample / max(1, pages.count()))) + 1
+    some = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share).limit(4 * sample).collect()
     keys = sorted(key(page_id, *split_url(url)) for page_id, url in some)
     bounds = sorted({keys[len(keys) * i // buckets] for i in range(1, buckets)}) if keys else []
     row = f"bucket int, key string, page_id {kind}, host string, path string, verdict string"
