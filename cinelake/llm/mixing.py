@@ -49,7 +49,7 @@ def mix_sources(
     temperature: float = 0.5,
     block_chars: int = 100_000,
     period: int = 1024,
-    cell_chars: int = 20_000_000,
+    cell_chars: int = 4_000_000,
 ) -> DataFrame:
     """``docs`` with (mix_block, mix_step, mix_place): sorted by step, then place, they are mixed to the weights.
 

@@ -36,7 +36,7 @@ class WordEncoder:
     dropped when the younger is full. Memory is bounded and frequent words stay.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 250_000) -> None:
+    def __init__(self, tokenizer_file: str, keep: int = 80_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -122,7 +122,7 @@ def lower_words(text: str | None) -> list[str]:
 class TermFinder:
     """Finds the terms of texts; what words add is kept for up to ``keep`` words."""
 
-    def __init__(self, costs: np.ndarray, wanted: frozenset[str] | None = None, keep: int = 200_000) -> None:
+    def __init__(self, costs: np.ndarray, wanted: frozenset[str] | None = None, keep: int = 100_000) -> None:
         self.restorer, self.wanted, self.keep = Restorer(costs), wanted, keep
         self.known: dict[str, set[str]] = {}
         self.plain: set[str] = set()  # words that add nothing wanted
