@@ -11,12 +11,13 @@ exchange format between the steps and the models.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import hot_key_join
+from cinelake.operators.ranking import top_per_group
 from cinelake.plans.titles import movie_excerpt
+from cinelake.session import stored
 
 PEOPLE_COLUMNS = ["Directors", "Actors", "Actresses", "Writers", "Composers"]
 MULTIHOT_COLUMNS = ["Genres", "OriginCountry"]
@@ -65,11 +66,15 @@ def _unknown_if_empty(c: str) -> Column:
 
 def ml_clean(titles: DataFrame) -> DataFrame:
     """Cleaned excerpt: language filled, zero budgets imputed with the median, flags, marked empty lists."""
-    ex = excerpt(titles)
+    return clean_movies(excerpt(titles), excerpt(titles))
+
+
+def clean_movies(movies: DataFrame, known: DataFrame) -> DataFrame:
+    """``movies`` cleaned for learning; budgets that are missing or zero take the median over ``known``."""
     budget0 = F.coalesce(F.col("Budget"), F.lit(0.0))
-    median = ex.select(budget0.alias("b")).agg(F.median("b")).scalar()
+    median = known.select(budget0.alias("b")).agg(F.median("b")).scalar()
     budget = F.when(budget0 == 0, median).otherwise(budget0)
-    return ex.select(
+    return movies.select(
         "tconst",
         F.coalesce(F.col("OriginalLanguage"), F.lit("Unknown")).alias("OriginalLanguage"),
         "StartYear", "Runtime", "Adult",
@@ -207,14 +212,91 @@ def people_features_from_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
         "tconst", F.concat(F.col("column_name"), F.lit("_"), F.col("_f.suffix")).alias("feature"), "_f.value")
 
 
+def ml_mended_features(titles: DataFrame) -> DataFrame:
+    """People features free of the movie's own targets, and budgets filled with the median of those above zero."""
+    ex = stored(excerpt(titles))
+    median = ex.filter("Budget <> 0").agg(F.median("Budget")).scalar()
+    budget = F.when(F.coalesce(F.col("Budget"), F.lit(0.0)) == 0, median).otherwise(F.col("Budget")).cast("double")
+    budgets = ex.select("tconst", budget.alias("Budget")).select("tconst", F.inline(F.array(
+        F.struct(F.lit("Budget").alias("feature"), F.col("Budget").alias("value")),
+        F.struct(F.lit("Budget_log").alias("feature"), F.when(F.col("Budget") > 0, F.ln("Budget")).alias("value")))))
+    return leave_one_out_people_features(stored(prepared(ex))).unionByName(budgets)
+
+
+def leave_one_out_people_features(prep: DataFrame) -> DataFrame:
+    """The people features of each movie, from the statistics of all training rows except the movie itself.
+
+    A person's statistics without one movie follow from the totals: counts and sums are reduced by the movie's share,
+    and a minimum or maximum that the movie holds gives way to the next best of another movie. The fallback for people
+    without statistics, an average over all persons of the column, is corrected likewise for the movie's own people.
+    """
+    person = ["column_name", "person"]
+    targets = [t for t, _ in TARGETS]
+    entries = _stack_lists(prep, PEOPLE_COLUMNS, ["tconst", "is_test", *targets]).withColumnRenamed("element", "person")
+    listed = entries.groupBy("tconst", *person).agg(
+        F.count(F.lit(1)).alias("times"), F.any_value("is_test").alias("is_test"),
+        *[F.any_value(t).alias(t) for t in targets])
+    train = listed.filter(~F.col("is_test"))
+    totals = train.groupBy(*person).agg(
+        F.sum("times").alias("n"), *[F.sum(F.col(t) * F.col("times")).alias(f"{t}_sum") for t in targets])
+    # The two best movies of each person at either end of each target; the limit per group applies before the shuffle.
+    ends = [(f"{t}_{end}", sign * F.col(t)) for t in targets for end, sign in (("min", 1), ("max", -1))]
+    keyed = train.select(*person, "tconst", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("end"), key.cast("double").alias("key")) for name, key in ends])))
+    best = top_per_group(keyed, [*person, "end"], [F.asc("key"), F.asc("tconst")], 2).groupBy(*person).agg(*[
+        F.max(F.when((F.col("end") == name) & (F.col("rank") == place), F.struct("key", "tconst"))).alias(f"{name}_{place}")
+        for name, _ in ends for place in (1, 2)])
+    known = totals.join(best, person)
+
+    columns = [c for c, _ in _stat_columns()]
+    whole, others = {}, {}
+    own = F.when(F.col("is_test"), F.lit(0)).otherwise(F.col("times"))
+    left = F.col("n") - own
+    for t in targets:
+        whole[f"{t}_mean"] = F.col(f"{t}_sum") / F.col("n")
+        others[f"{t}_mean"] = (F.col(f"{t}_sum") - own * F.col(t)) / left
+        whole[f"{t}_count"], others[f"{t}_count"] = F.col("n"), left
+        for end, sign in (("min", 1), ("max", -1)):
+            first, second = F.col(f"{t}_{end}_1"), F.col(f"{t}_{end}_2")
+            whole[f"{t}_{end}"] = sign * first["key"]
+            others[f"{t}_{end}"] = sign * F.when(first["tconst"] == F.col("tconst"), second["key"]).otherwise(first["key"])
+
+    column_totals = known.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("persons"), *[F.sum(whole[c]).alias(f"all_{c}") for c in columns])
+    looked_up = hot_key_join(listed, known, person, how="left")
+    has_stats = F.coalesce(left > 0, F.lit(False))
+    per_movie = looked_up.groupBy("tconst", "column_name").agg(
+        F.sum("times").alias("entries"),
+        F.sum(F.when(has_stats, F.col("times")).otherwise(0)).alias("seen"),
+        F.count_if(F.col("n").isNotNull() & ~has_stats).alias("gone"),
+        *[F.coalesce(F.sum(F.when(has_stats, F.col("times") * others[c])), F.lit(0.0)).alias(f"sum_{c}") for c in columns],
+        *[F.coalesce(F.sum(F.coalesce(F.when(has_stats, others[c]), F.lit(0.0)) - whole[c]), F.lit(0.0)).alias(f"change_{c}")
+          for c in columns])
+    remaining = F.col("persons") - F.col("gone")
+
+    def value(c: str) -> Column:
+        fallback = F.when(remaining > 0, (F.col(f"all_{c}") + F.col(f"change_{c}")) / remaining)
+        unseen = F.col("entries") - F.col("seen")
+        return (F.col(f"sum_{c}") + F.when(unseen > 0, unseen * fallback).otherwise(0.0)) / F.col("entries")
+
+    features = F.array(*[F.struct(F.concat("column_name", F.lit(f"_{suffix}")).alias("feature"), value(c).alias("value"))
+                         for c, suffix in _stat_columns()])
+    return per_movie.join(F.broadcast(column_totals), "column_name", "left").select("tconst", F.inline(features))
+
+
 def ml_features(titles: DataFrame) -> DataFrame:
     """The full long feature table with targets and split; zero and null values left out.
 
-    The prepared excerpt feeds four encoders; it is persisted (memory, spilling
-    to disk) so the source joins behind it run once instead of once per encoder.
+    The prepared excerpt feeds four encoders; it is stored
+    so that the source joins behind it run once instead of once per encoder.
     """
-    prep = prepared(titles).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = [ml_scaled_numeric(prep), ml_onehot_language(prep), ml_multihot(prep), ml_people_features(prep)]
+    prep = stored(prepared(titles))
+    return feature_table(prep, ml_people_features(prep))
+
+
+def feature_table(prep: DataFrame, people_features: DataFrame) -> DataFrame:
+    """All features of the prepared movies with their targets and split, as (tconst, feature, value)."""
+    parts = [ml_scaled_numeric(prep), ml_onehot_language(prep), ml_multihot(prep), people_features]
     feats = parts[0]
     for p in parts[1:]:
         feats = feats.unionByName(p)
@@ -331,3 +413,23 @@ UNION ALL SELECT tconst, 'target_rating', IMDBRating FROM p
 UNION ALL SELECT tconst, 'target_log_votes', log_votes FROM p
 UNION ALL SELECT tconst, 'is_test', CASE WHEN is_test THEN 1.0 ELSE 0.0 END FROM p
 """
+
+_MENDED_BUDGET_SQL = "CASE WHEN coalesce(Budget, 0) = 0 THEN m.med ELSE Budget END"
+
+# Builds every movie's statistics from the other training rows, so it is for small tables only.
+ML_MENDED_FEATURES_SQL = f"""
+WITH p AS MATERIALIZED ({_PREP_SQL}), r AS MATERIALIZED ({_PEOPLE_ROWS_SQL}),
+s AS MATERIALIZED (SELECT p.tconst AS movie, r.column_name, r.person, {_STATS_AGG_SQL.replace("(", "(r.")}
+      FROM p JOIN r ON NOT r.is_test AND r.tconst <> p.tconst GROUP BY ALL),
+fb AS (SELECT movie, column_name, {", ".join(f"avg({c}) AS {c}" for c in _STAT_COLS)} FROM s GROUP BY ALL),
+j AS (SELECT r.tconst, r.column_name, {", ".join(f"CAST(coalesce(s.{c}, fb.{c}) AS DOUBLE) AS {c}" for c in _STAT_COLS)}
+      FROM r LEFT JOIN s ON s.movie = r.tconst AND s.column_name = r.column_name AND s.person = r.person
+      LEFT JOIN fb ON fb.movie = r.tconst AND fb.column_name = r.column_name),
+a AS (SELECT tconst, column_name, {", ".join(f"avg({c}) AS {c}" for c in _STAT_COLS)} FROM j GROUP BY ALL),
+u AS (SELECT * FROM a UNPIVOT INCLUDE NULLS (value FOR stat IN ({", ".join(_STAT_COLS)}))),
+ex AS ({_EXCERPT_SQL}), m AS (SELECT quantile_cont(Budget, 0.5) AS med FROM ex WHERE Budget <> 0),
+b AS (SELECT tconst, CAST({_MENDED_BUDGET_SQL} AS DOUBLE) AS Budget FROM ex, m)
+SELECT tconst, column_name || '_' || replace(stat, 'log_votes', 'IMDBVotes') AS feature, value FROM u
+UNION ALL SELECT tconst, 'Budget', Budget FROM b
+UNION ALL SELECT tconst, 'Budget_log', CASE WHEN Budget > 0 THEN ln(Budget) END FROM b
+"""

@@ -18,11 +18,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.ranking import top_per_group
 from cinelake.plans import enrichment, finances, genres, graph, people, ratings
 from cinelake.plans.titles import build_titles, movie_excerpt, title_type_audit
 from cinelake.schemas import ENRICHMENT
 from cinelake.session import join_path
-from cinelake.sources.sinks import latest_version, output_root, write_version
+from cinelake.sources.sinks import latest_version, output_root, read_latest, write_version
 from cinelake.sources.tables import Sources
 
 DEFAULT_FOLDER = "cinelake"
@@ -127,6 +128,41 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return marts.report("mart")
 
 
+# The rankings that the pages show: mart, then each metric with the column of its hover text.
+PAGE_RANKINGS = {
+    "people": ("people_stats", {
+        "Count": "hovertext_rating", "MeanVotes": "hovertext_votes", "MeanRating": "hovertext_rating"}),
+    "finances": ("money_people", dict.fromkeys(["MeanBudget", "MeanRevenue", "MeanROI"], "movies_text")),
+}
+
+
+def page_leaderboards(spark: SparkSession, root: str, out: str | None = None, n_people: int = 10,
+                      n_money: int = 20) -> DataFrame:
+    """All rankings of the people and finance pages, answered from the written marts alone.
+
+    The marts of a folder of sources are kept under ``out`` by its name and the time of its last change; they are
+    written first if that has not been done since.
+    """
+    src = Sources(spark, root)
+    state = f"{root} {src.changed_at()}"
+    kept = join_path(output_root(spark, out), "pages", hashlib.sha1(state.encode()).hexdigest()[:16])
+    if any(latest_version(spark, join_path(kept, DEFAULT_FOLDER, mart)) is None for mart, _ in PAGE_RANKINGS.values()):
+        build_marts(spark, root, kept)
+    stats, money = (read_latest(spark, join_path(kept, DEFAULT_FOLDER, mart)) for mart, _ in PAGE_RANKINGS.values())
+    money = money.withColumn("movies_text", F.array_join("Movies", "<br>"))
+    return _page_ranking("people", stats, n_people).unionByName(_page_ranking("finances", money, n_money))
+
+
+def _page_ranking(page: str, mart: DataFrame, n: int) -> DataFrame:
+    entries = F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.col(metric).cast("double").alias("value"), F.col(text).alias("titles"))
+        for metric, text in PAGE_RANKINGS[page][1].items()])
+    rows = mart.select("Role", "Person", F.inline(entries))
+    top = top_per_group(rows, ["Role", "metric"], [F.desc("value"), F.asc("Person")], n)
+    return top.select(F.lit(page).alias("page"), "Role", "metric", F.col("rank").cast("int").alias("rank"), "Person",
+                      "value", "titles")
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the network's node, edge and drawing-attribute tables; report rows per table."""
     src = Sources(spark, root)

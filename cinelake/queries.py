@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, enrichment, finances, graph, jobs, people, ratings
+from cinelake.plans import basics, collaboration, enrichment, finances, graph, jobs, people, ratings
 from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
@@ -251,6 +251,12 @@ def person_rating_box(spark: SparkSession, root: str, role: str = "Actors", name
     return people.person_rating_box(_titles(spark, root, min_votes=PEOPLE_VOTES), role, name)
 
 
+def namesake_audit(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    titles = titles_plan.build_titles(src, min_votes=PEOPLE_VOTES)
+    return people.namesake_audit(titles, src.title_principals, src.name_basics, PEOPLE_VOTES)
+
+
 # -- finances ---------------------------------------------------------------------------------------------------
 
 def roi_table(spark: SparkSession, root: str, min_votes: int = 10000, min_money: float = 1000) -> DataFrame:
@@ -328,6 +334,14 @@ def title_cast_lists(spark: SparkSession, root: str) -> DataFrame:
     return graph.title_cast_lists(_titles(spark, root, min_votes=PEOPLE_VOTES))
 
 
+def people_collaboration_strength(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.people_collaboration_strength(_titles(spark, root, min_votes=PEOPLE_VOTES))
+
+
+def collaboration_steps(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    return collaboration.collaboration_steps(_titles(spark, root, min_votes=PEOPLE_VOTES), start)
+
+
 # -- enrichment -------------------------------------------------------------------------------------------------
 
 def enrichment_work_list(spark: SparkSession, root: str, min_votes: int = 100) -> DataFrame:
@@ -390,6 +404,12 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return jobs.build_marts(spark, root, out)
 
 
+def page_leaderboards(spark: SparkSession, root: str, out: str | None = None, n_people: int = 10,
+                      n_money: int = 20) -> DataFrame:
+    """All rankings of the people and finance pages, read from marts that are written first where they are missing."""
+    return jobs.page_leaderboards(spark, root, out, n_people, n_money)
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the network tables under ``out``; rows per table."""
     return jobs.build_collaboration_graph(spark, root, out)
@@ -452,16 +472,32 @@ def ml_features(spark: SparkSession, root: str) -> DataFrame:
     return features.ml_features(_titles(spark, root))
 
 
+def ml_mended_features(spark: SparkSession, root: str) -> DataFrame:
+    from cinelake.ml import features
+    return features.ml_mended_features(_titles(spark, root))
+
+
 # -- learning: models -------------------------------------------------------------------------------------------
 
-def ml_forest(spark: SparkSession, root: str) -> DataFrame:
+def ml_forest(spark: SparkSession, root: str, ratings: str = "title_ratings") -> DataFrame:
+    """Forest predictions for the test rows, with ratings and votes from the table ``ratings``."""
     from cinelake.ml import models
-    return models.ml_forest(_titles(spark, root))
+    return models.ml_forest(titles_plan.build_titles(Sources(spark, root).with_ratings(ratings)))
 
 
-def ml_boosted(spark: SparkSession, root: str) -> DataFrame:
+def ml_boosted(spark: SparkSession, root: str, ratings: str = "title_ratings") -> DataFrame:
+    """Boosted-tree predictions for the test rows, with ratings and votes from the table ``ratings``."""
     from cinelake.ml import models
-    return models.ml_boosted(_titles(spark, root))
+    return models.ml_boosted(titles_plan.build_titles(Sources(spark, root).with_ratings(ratings)))
+
+
+def predict_movie_ratings(spark: SparkSession, root: str, ratings: str = "panel_ratings") -> DataFrame:
+    """Ratings for all movies that are not well known, whether or not anyone has rated them."""
+    from cinelake.ml import models
+    src = Sources(spark, root)
+    movies = src.title_basics.filter("titleType IN ('movie', 'tvMovie')").select("tconst")
+    rated = movies.join(src.table(ratings), "tconst", "left").fillna(0, ["numVotes"])
+    return models.predict_movie_ratings(titles_plan.build_titles(src.replace(title_ratings=rated), min_votes=0))
 
 
 def ml_importance(spark: SparkSession, root: str) -> DataFrame:

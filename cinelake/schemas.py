@@ -50,6 +50,7 @@ CODES = _struct(("code", S), ("name", S))
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "title_basics": TITLE_BASICS,
     "title_ratings": TITLE_RATINGS,
+    "panel_ratings": TITLE_RATINGS,
     "name_basics": NAME_BASICS,
     "title_principals": TITLE_PRINCIPALS,
     "enrichment": ENRICHMENT,

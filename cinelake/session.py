@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces small shuffle
 # partitions at run time; the skew-join split is a second line of defence behind
@@ -47,14 +45,15 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
-def join_path(root: str, *parts: str) -> str:
-    """Join a base URI or path with child names without touching the scheme."""
-    return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
-
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared checkpoint folder for the queries built on it.
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+    Unlike a cached table it takes no memory for the life of the session and survives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
-def local_exists(path: str) -> bool:
-    return os.path.exists(path.replace("file://", "", 1))
+def join_path(root: str, *parts: str) -> str:
+    """Join a base URI or path with child names without touching the scheme."""
+    return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])

@@ -46,6 +46,17 @@ class Sources:
                 return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"source table {name!r} not found at {path}") from exc
 
+    def changed_at(self) -> int:
+        """When a source table under ``root`` was last changed, in milliseconds."""
+        files = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = files.Path(self.root)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return max((status.getModificationTime() for status in fs.listStatus(folder)), default=0)
+
+    def with_ratings(self, name: str) -> "Sources":
+        """The same sources with ratings and votes taken from the table ``name``."""
+        return self if name == "title_ratings" else self.replace(title_ratings=self.table(name))
+
     def replace(self, **tables: DataFrame) -> "Sources":
         return Sources(self.spark, self.root, {**self.overrides, **tables}, self.optional)
 

@@ -39,3 +39,17 @@ def test_prepare_all_uses_upserted_enrichment(spark, small_root):
     titles = spark.read.parquet(latest_version(spark, os.path.join(out, jobs.DEFAULT_FOLDER, "titles")))
     assert report["titles"] == titles.count() == queries.build_titles(spark, small_root).count()
     assert report["excerpt"] == titles.filter("Type = 'Movies' AND IMDBVotes >= 10000").count()
+
+
+def test_page_rankings_equal_those_from_the_sources(spark, small_root):
+    out = tempfile.mkdtemp(prefix="pages-")
+    pages = queries.page_leaderboards(spark, small_root, out, n_people=5).collect()
+    actors = [(r.rank, r.Person, r.value, r.titles) for r in pages if (r.Role, r.metric) == ("Actors", "MeanVotes")]
+    expected = queries.people_leaderboard(spark, small_root, metric="MeanVotes", n=5).collect()
+    assert sorted(actors) == [(r["rank"], r.Person, r.MeanVotes, r.hovertext_votes) for r in expected]
+    money = {(r.Role, r.rank, r.Person, r.value, r.titles) for r in pages if r.metric == "MeanROI"}
+    top = queries.money_people_top(spark, small_root, metric="ROI").collect()
+    assert money == {(r.Role, r["rank"], r.Person, r.MeanROI, r.hovertext) for r in top}
+    marts = [os.path.join(d, f) for d, _, files in os.walk(out) for f in files]
+    queries.page_leaderboards(spark, small_root, out)
+    assert marts == [os.path.join(d, f) for d, _, files in os.walk(out) for f in files]

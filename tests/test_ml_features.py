@@ -4,7 +4,7 @@ import pytest
 
 from cinelake import queries
 from cinelake.ml import features
-from tests.oracle import assert_same
+from tests.oracle import Oracle, assert_same
 
 CASES = [
     ("ml_clean", features.ML_CLEAN_SQL),
@@ -25,6 +25,10 @@ def test_against_sql(spark, root, oracle, name, sql):
     assert_same(getattr(queries, name)(spark, root), oracle, sql)
 
 
+def test_mended_features_against_sql(spark, small_root):
+    assert_same(queries.ml_mended_features(spark, small_root), Oracle(small_root), features.ML_MENDED_FEATURES_SQL)
+
+
 def test_split_is_about_a_fifth_and_layout_free(spark, root):
     a = queries.ml_split(spark, root)
     b = a.repartition(7)
