@@ -382,9 +382,8 @@ def enrichment_resume(spark: SparkSession, root: str, out: str | None = None, mi
 def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the streaming upsert over the landing tables under ``root`` and return the target table.
 
-    Output tables go under ``out`` (default: the session's warehouse folder);
-    stream progress is kept under the session's ``spark.checkpoint.dir``.
-    A rerun resumes from the recorded progress.
+    Output tables go under ``out`` (default: the session's warehouse folder),
+    with the stream's progress beside them. A rerun resumes from there.
     """
     from cinelake.session import join_path
     from cinelake.sources.sinks import output_root

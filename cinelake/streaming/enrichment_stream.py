@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.upsert import latest_per_key
 from cinelake.plans import enrichment as enr
 from cinelake.schemas import DETAIL_RESPONSES, FIND_RESPONSES
-from cinelake.session import checkpoint_dir, join_path
+from cinelake.session import join_path
 
 ANSWER_COLUMNS = ["source", "response_id", "tconst", "kind", "remote_id", "http_status", "fetched_at", "landed_at",
                   "body"]
@@ -134,6 +134,15 @@ class EnrichmentMerger:
         batch.unpersist()
 
 
+def _last_batch(spark: SparkSession, folder: str, prefix: str) -> int:
+    """The highest batch number that names an entry of ``folder``, or -1."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = [name.removeprefix(prefix).split("-")[0] for name in names if name.startswith(prefix)]
+    return max((int(number) for number in numbers if number.isdigit()), default=-1)
+
+
 def stream_key(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
@@ -142,12 +151,16 @@ def run_enrichment_stream(spark: SparkSession, find_path: str, detail_path: str,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every answer available now, then return the target table.
 
-    ``checkpoint`` defaults to a folder under the session's
-    ``spark.checkpoint.dir``; rerunning with the same checkpoint and output
-    resumes after the last committed batch.
+    ``checkpoint`` holds the progress, by default beside the tables under ``out_root``, so that neither is lost
+    without the other. A rerun resumes after the last committed batch; with a checkpoint that does not belong to the
+    tables it raises a ValueError.
     """
-    if checkpoint is None:
-        checkpoint = join_path(checkpoint_dir(spark), "enrichment_stream", stream_key(find_path, detail_path, out_root))
+    checkpoint = checkpoint or join_path(out_root, "progress")
+    done = _last_batch(spark, join_path(checkpoint, "commits"), "")
+    written = _last_batch(spark, join_path(out_root, "target"), "v=")
+    # A run that was cut off may have written one batch that it did not commit.
+    if not done <= written <= done + 1:
+        raise ValueError(f"{checkpoint} ends with batch {done}, but the tables under {out_root} with batch {written}")
     merger = EnrichmentMerger(base, out_root)
     query = (
         answers_stream(spark, find_path, detail_path, max_files_per_trigger)

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cinelake.plans import enrichment
 from cinelake.sources.tables import Sources
@@ -49,6 +50,12 @@ def test_stream_equals_batch_with_restart(spark, small_root):
     q = sorted(quarantined(spark, out).collect())
     assert q == sorted(enrichment.response_quarantine(src.find_responses, src.detail_responses).collect())
 
+    # progress that belongs to other tables is refused, and tables without their progress too
+    with pytest.raises(ValueError):
+        run_enrichment_stream(spark, find_dir, detail_dir, src.enrichment, os.path.join(work, "new"), ckpt)
+    with pytest.raises(ValueError):
+        run_enrichment_stream(spark, find_dir, detail_dir, src.enrichment, out, os.path.join(work, "new"))
+
 
 def test_stream_query_entry(spark, small_root):
     from cinelake import queries
