@@ -47,9 +47,11 @@ RULES: list[tuple[str, str]] = [
 ]
 # Every known sentence has one of these, so texts without any need no closer look.
 TELLTALE = "(?i)licen[cs]|permi|copyright|redistribut|rights reserved"
+# White space is first reduced to single blanks and line ends, so that long runs of it take no longer to match.
+BLANKS, LINE_END = r"[^\S\n]+", r" ?\n[ \n]*"
 # A line that goes on in lower case is wrapped; otherwise sentences end at a line's end or after their mark.
-WRAPPED = r"\s*\n\s*(?=[a-z(])"
-SENTENCE_END = r"[.!?;:,]?\s*\n\s*|[.!?;:]\s+|[.!?;:,]$|, (?=you may not)"
+WRAPPED = r"\n(?=[a-z(])"
+SENTENCE_END = r"[.!?;:,]?\n|[.!?;:] |[.!?;:,]$|, (?=you may not)"
 
 
 def normalise(sentence: str) -> str:
@@ -70,7 +72,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def identifier(sentence: F.Column) -> F.Column:
         return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
 
-    parts = F.filter(F.split(F.regexp_replace("text", WRAPPED, " "), SENTENCE_END), lambda x: x.rlike(TELLTALE) | x.rlike("(?i)you may not"))
+    lines = F.regexp_replace(F.regexp_replace("text", BLANKS, " "), LINE_END, "\n")
+    parts = F.filter(F.split(F.regexp_replace(lines, WRAPPED, " "), SENTENCE_END), lambda x: x.rlike(TELLTALE) | x.rlike("(?i)you may not"))
     found = docs.withColumn(
         "sentences", F.when(F.col("text").rlike(TELLTALE), F.array_compact(F.transform(parts, identifier))).otherwise(none)
     )

@@ -31,10 +31,13 @@ CLASSES = 28
 BYTE_CLASS = np.array(
     [b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32
 )
-# A word is disguised if a digit or symbol touches its letters from inside, or a letter stands three times in a row.
-DISGUISED = re.compile(r"[^\W\d_][^\s]*?[^a-z\u0080-￿\s][^\s]*[^\W\d_]|^[^\w\s]*[\d@$!|+€(£][^\s]*[^\W\d_]|[^\W\d_][\d@$!|+€£]|([^\W\d_])\1\1")
+# What disguises a word: marks between its letters, lookalikes before the first or behind any letter, tripled letters.
+MARK = re.compile(r"[^a-z\u0080-\uffff]")
+LOOKALIKE_FIRST = re.compile(r"[^\w\s]*[\d@$!|+€(£]")
+LOOKALIKE_OR_TRIPLE = re.compile(r"[^\W\d_][\d@$!|+€£]|([^\W\d_])\1\1")
 LETTERS = re.compile(r"[^\W\d_]+")
-MAX_WORD = 40
+# A path through a long word is settled each time after this many stretches of equal characters.
+SETTLE_AFTER = 40
 # Marks a term that several different words of a document share.
 AGAIN = "+"
 
@@ -85,8 +88,8 @@ class Restorer:
         return found
 
     def restore(self, word: str) -> str:
-        paths = {(0, 0): (0.0, "")}
-        for options in [*self.options(word[:MAX_WORD]), (" ",)]:
+        paths, settled = {(0, 0): (0.0, "")}, []
+        for place, options in enumerate([*self.options(word), (" ",)], 1):
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in paths.items():
                 for option in options:
@@ -98,13 +101,26 @@ class Restorer:
                     if (x, y) not in ahead or total < ahead[x, y][0]:
                         ahead[x, y] = (total, text + option)
             paths = ahead
-        return min(paths.values())[1].strip()
+            if place % SETTLE_AFTER == 0:
+                state = min(paths, key=paths.get)
+                settled.append(paths[state][1])
+                paths = {state: (0.0, "")}
+        return "".join([*settled, min(paths.values())[1]]).strip()
+
+
+def is_disguised(word: str) -> bool:
+    """Whether a word in lower case may hide another; takes time in proportion to its length."""
+    first, last = LETTERS.search(word), LETTERS.search(word[::-1])
+    if not first or not last:
+        return False
+    inside = MARK.search(word, first.start() + 1, len(word) - last.start() - 1)
+    return bool(inside or LOOKALIKE_FIRST.match(word) or LOOKALIKE_OR_TRIPLE.search(word))
 
 
 def word_terms(word: str, restorer: Restorer) -> set[str]:
     """What a word adds to a document's features: itself, restored, and its first four, five and six letters."""
     words = {max(LETTERS.findall(word), key=len, default="")}
-    if DISGUISED.search(word):
+    if is_disguised(word):
         words.add(restorer.restore(word.strip(".,;:?\"'")))
     return {term for one in words if len(one) > 3 for term in ("=" + one, one[:4], one[:5], one[:6])}
 

@@ -51,7 +51,7 @@ def test_disguised_words_are_restored_and_scored(spark):
         labels.append((i, int(i % 4 == 0)))
     docs = spark.createDataFrame(rows + [(1000, None), (1001, "")], "doc_id long, text string")
     model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels + [(5000, 1), (1, None)], "doc_id long, toxic int"))
-    texts = {"you st00pid": 0, "you stup1d thing": 1, "m0r0n": 1, "m o r o n": 1, "a moooron!!": 1, "s.t.u.p.i.d": 1, "simple music": 0, "": 0, None: 0, "garden " * 50_000: 0}
+    texts = {"you st00pid": 0, "you stup1d thing": 1, "m0r0n": 1, "m o r o n": 1, "a moooron!!": 1, "s.t.u.p.i.d": 1, "simple music": 0, "": 0, None: 0, "garden " * 50_000: 0, "garden" * 50_000: 0, "m-" + "o" * 50_000 + "-ron": 1}
     del texts["you st00pid"]
     new = spark.createDataFrame([(t, 1.0) for t in texts], "text string, score double")  # score: a clashing name
     assert {r.text: int(r.score >= 0.5) for r in toxicity.score_toxicity(new, model).collect()} == texts
@@ -63,6 +63,7 @@ def test_licences(spark):
     texts = {
         "Some text.\nReleased under the MIT License.": ["MIT"],
         "licensed under the\napache license, version 2.0": ["Apache-2.0"],
+        " " * 100_000 + "text" + "\n" * 100_000 + "Released under the MIT License": ["MIT"],
         "All rights reserved.": [], "We license nothing.": [], "": [], None: [],
         "\n".join(licenses.SENTENCES[s][0] + ";" for s in ("bsd-grant", "bsd-source", "bsd-binary")): ["BSD-2-Clause"],
         ". ".join(licenses.SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")): ["BSD-3-Clause"],
