@@ -208,8 +208,10 @@ def _telling_terms(sample: DataFrame, costs: np.ndarray, clean: int, toxic: int,
         finder = TermFinder(costs)
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
-            for terms, label in zip(finder.find(batch.column("text").to_pylist()), batch.column("toxic").to_pylist(), strict=True):
-                found[label].update(terms)
+            for at in range(0, batch.num_rows, 250):  # the words of few texts at a time are in memory
+                rows = batch.slice(at, 250)
+                for terms, label in zip(finder.find(rows.column("text").to_pylist()), rows.column("toxic").to_pylist(), strict=True):
+                    found[label].update(terms)
             terms = list(found[0].keys() | found[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string()), *(pa.array([one[t] for t in terms], pa.int64()) for one in found)],
