@@ -42,18 +42,20 @@ def map_columns(
     schema: str,
     rows: int = 2000,
     prepare: Callable[[], object] | None = None,
+    gather: int = 0,
 ) -> DataFrame:
     """Apply ``make`` to Arrow batches of at most ``rows`` rows; it returns the columns of ``schema``.
 
     ``make`` gives each column as a list, NumPy array or Arrow array. Small batches keep the memory of a
     Python worker bounded when single texts are very long. What ``prepare`` returns is made once in each task
-    and given to ``make`` as its second argument.
+    and given to ``make`` as its second argument. With ``gather``, Arrow batches are first joined until they have so
+    many bytes, for a ``make`` whose calls are expensive.
     """
     target = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = (prepare(),) if prepare else ()
-        for batch in batches:
+        for batch in _joined(batches, gather) if gather else batches:
             for start in range(0, batch.num_rows, rows):
                 columns = make(batch.slice(start, rows), *more)
                 yield pa.RecordBatch.from_arrays(
@@ -63,6 +65,18 @@ def map_columns(
     return df.mapInArrow(run, schema)
 
 
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, held_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _as_array(values: object, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.Array):
         return values.cast(kind)

@@ -7,6 +7,8 @@ length of the longest run that ends there and occurs in some item.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -22,6 +24,9 @@ from cinelake.llm.common import as_bytes, map_columns
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if WORD.match(bytes([c])) else 32 for c in range(256))
 PAIR_BITS = 20
+# Words of a benchmark whose automaton is in memory at a time, and bytes of documents read with each of several.
+PART_WORDS = 500_000
+GATHER_BYTES = 100_000_000
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -146,34 +151,90 @@ def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
     spans.append((start, end))
 
 
-def _shared_items(benchmark: DataFrame, max_chars: int) -> Broadcast:
-    """The items' ids and words, for every task; the size of all items is checked first."""
-    size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    if size > max_chars:
-        raise ValueError(f"the benchmark has {size} characters, over max_chars={max_chars}; give it in parts")
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).distinct().collect()
-    items = [(item, split_words(text and bytes(text))) for item, text in rows]
-    return benchmark.sparkSession.sparkContext.broadcast(items)
+class PartedFinder:
+    """Finds the windows of a benchmark in parts, with the automaton of one part in memory at a time."""
 
+    def __init__(self, parts: list[list[tuple[str | None, bytes]]], window: int) -> None:
+        self.parts, self.window = parts, window
+        self.only = self._finder(parts[0]) if len(parts) == 1 else None
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_chars: int = 5_000_000) -> DataFrame:
+    def _finder(self, part: list[tuple[str | None, bytes]]) -> PassageFinder:
+        return PassageFinder([(item, text.split()) for item, text in part], self.window)
+
+    def find(self, texts: list[bytes | None]) -> list[tuple[int, list[tuple[int, int]], set[str | None]]]:
+        """For each text its number of words, the merged spans of all parts, and the items found."""
+        found = [(0, [], set()) for _ in texts]
+        for part in self.parts:
+            finder = self.only or self._finder(part)
+            for at, text in enumerate(texts):
+                words = split_words(text)
+                spans, items = finder.find(words)
+                _, known, named = found[at]
+                found[at] = len(words), _merged(known, spans), named | items
+        return found
+
+
+def _merged(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    if not a or not b:
+        return a or b
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(a + b):
+        if spans and spans[-1][1] >= start:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
+        else:
+            spans.append((start, end))
+    return spans
+
+
+def benchmark_parts(
+    items: Iterable[tuple[str | None, bytes | None]], window: int, part_words: int
+) -> list[list[tuple[str | None, bytes]]]:
+    """Items as (id, words joined by blanks), in parts of about ``part_words`` words.
+
+    A longer item is cut into pieces that overlap by one word less than a window, so that each window is in a piece.
+    """
+    parts: list[list[tuple[str | None, bytes]]] = [[]]
+    room = part_words
+    for item, text in items:
+        words = split_words(text)
+        for start in range(0, max(len(words) - window, 0) + 1, part_words):
+            piece = words[start : start + part_words + window - 1]
+            if len(piece) > room and parts[-1]:
+                parts.append([])
+                room = part_words
+            parts[-1].append((item, b" ".join(piece)))
+            room -= len(piece)
+    return parts
+
+
+def _shared_parts(benchmark: DataFrame, window: int, part_words: int) -> Broadcast:
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).distinct().toLocalIterator()
+    parts = benchmark_parts(((item, text and bytes(text)) for item, text in rows), window, part_words)
+    return benchmark.sparkSession.sparkContext.broadcast(parts)
+
+
+def _map_texts(docs: DataFrame, make: Callable[..., dict[str, object]], schema: str, parts: Broadcast, window: int) -> DataFrame:
+    """Apply ``make``; with several parts to many texts at once, as each call then builds every part's automaton."""
+    several = {"rows": 1 << 31, "gather": GATHER_BYTES} if len(parts.value) > 1 else {}
+    return map_columns(docs, make, schema, prepare=lambda: PartedFinder(parts.value, window), **several)
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_words: int = PART_WORDS) -> DataFrame:
     """Return (doc_id, n_words, n_hit, items, spans) for every row of ``docs`` (doc_id, text).
 
     A window is ``window`` consecutive words of an item of ``benchmark`` (item_id, text), or all words of a shorter
     item. ``spans`` are the stretches of document words inside occurrences of windows, as (first, end) word numbers;
     ``n_hit`` counts their words and ``items`` names the items concerned, as sorted strings. Null and empty texts
     have no words and no hit; items without words are never found, and one without an id counts as hit but is not
-    named. Repeated rows come back as often as given. Other columns are ignored. The benchmark is held in memory
-    by every task and may have ``max_chars`` characters at most.
+    named. Repeated rows come back as often as given. Other columns are ignored. The benchmark may have any size: a
+    task holds its text, and the automaton of ``part_words`` words at a time. The parts change no result.
     """
-    items = _shared_items(benchmark, max_chars)
+    parts = _shared_parts(benchmark, window, part_words)
 
-    def make(batch: pa.RecordBatch, finder: PassageFinder) -> dict[str, object]:
+    def make(batch: pa.RecordBatch, finder: PartedFinder) -> dict[str, object]:
         out: dict[str, list] = {"n_words": [], "n_hit": [], "items": [], "spans": []}
-        for text in as_bytes(batch.column("text")):
-            words = split_words(text)
-            spans, found = finder.find(words)
-            out["n_words"].append(len(words))
+        for n_words, spans, found in finder.find(as_bytes(batch.column("text"))):
+            out["n_words"].append(n_words)
             out["n_hit"].append(sum(end - start for start, end in spans))
             out["items"].append(sorted(item for item in found if item is not None))
             out["spans"].append([{"first": start, "end": end} for start, end in spans])
@@ -181,31 +242,42 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<first: int, end: int>>"
-    return map_columns(docs.select("doc_id", "text"), make, schema, prepare=lambda: PassageFinder(items.value, window))
-
-
-def cut_passages(text: bytes, finder: PassageFinder, max_share: float) -> bytes | None:
-    """``text`` without the words that ``finder`` hits, or None if they are over ``max_share`` of all words."""
-    total = hit = 0
-    while True:
-        words = split_words(text)
-        spans, _ = finder.find(words)
-        total = total or len(words)
-        if not spans:
-            return text
-        hit += sum(end - start for start, end in spans)
-        if hit > max_share * total:
-            return None
-        places = [match.span() for match in WORD.finditer(text)]
-        kept, at = [], 0
-        for start, end in spans:
-            kept.append(text[at : places[start][0]])
-            at = places[end - 1][1]
-        text = b"".join([*kept, text[at:]])  # what now meets may form a window again, so look once more
+    return _map_texts(docs.select("doc_id", "text"), make, schema, parts, window)
+
+
+def cut_passages(texts: list[bytes | None], finder: PartedFinder, max_share: float) -> list[bytes | None]:
+    """Each text without the words that ``finder`` hits, or None if they are over ``max_share`` of all its words."""
+    texts = list(texts)
+    totals: dict[int, int] = {}
+    hits: Counter = Counter()
+    left = [at for at, text in enumerate(texts) if text]
+    while left:
+        found, again = finder.find([texts[at] for at in left]), []
+        for at, (n_words, spans, _) in zip(left, found, strict=True):
+            if not spans:
+                continue
+            total = totals.setdefault(at, n_words)
+            hits[at] += sum(end - start for start, end in spans)
+            if hits[at] > max_share * total:
+                texts[at] = None
+                continue
+            texts[at] = _without(texts[at], spans)
+            again.append(at)  # what now meets may form a window again, so look once more
+        left = again
+    return texts
+
+
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    places = [match.span() for match in WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, text[at:]])
 
 
 def remove_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5, max_chars: int = 5_000_000
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5, part_words: int = PART_WORDS
 ) -> DataFrame:
     """``docs`` with benchmark passages cut from ``text``, and without rows of which they are the larger part.
 
@@ -213,11 +285,11 @@ def remove_passages(
     is dropped when over ``max_share`` of its words are hit. ``n_chars``, where there is such a column, follows the
     new text. All other columns and all rows without a hit stay as they are, null and empty texts included.
     """
-    items = _shared_items(benchmark, max_chars)
+    parts = _shared_parts(benchmark, window, part_words)
 
-    def make(batch: pa.RecordBatch, finder: PassageFinder) -> dict[str, object]:
+    def make(batch: pa.RecordBatch, finder: PartedFinder) -> dict[str, object]:
         texts = as_bytes(batch.column("text"))
-        cut = [text and cut_passages(text, finder, max_share) for text in texts]
+        cut = cut_passages(texts, finder, max_share)
         keep = pa.array([new is not None or old is None for old, new in zip(texts, cut, strict=True)], pa.bool_())
         columns = {name: batch.column(name) for name in batch.schema.names}
         columns["text"] = pa.array(cut, pa.binary()).cast(pa.string())
@@ -225,7 +297,7 @@ def remove_passages(
 
     plain = docs.toDF(*[f"c{i}" if name != "text" else name for i, name in enumerate(docs.columns)])
     schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in plain.schema)
-    cut = map_columns(plain, make, schema, prepare=lambda: PassageFinder(items.value, window)).toDF(*docs.columns)
+    cut = _map_texts(plain, make, schema, parts, window).toDF(*docs.columns)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -39,6 +39,16 @@ def test_passages_are_cut_and_clean_rows_stay(spark):
     assert dc.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passages_of_a_benchmark_in_parts(spark):
+    rng = random.Random(6)
+    text = lambda size: " ".join(rng.choice("abcd") for _ in range(size))
+    items = spark.createDataFrame([(i, text(rng.randint(1, 60))) for i in range(12)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, text(4) + " x " * 9 + text(12) + " y" * 40) for i in range(80)], "doc_id long, text string")
+    for act in (dc.find_passages, dc.remove_passages):
+        whole, parted = (sorted(map(str, act(docs, items, window=6, part_words=n).collect())) for n in (10_000, 20))
+        assert whole == parted and len(whole) > 40
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     rng = random.Random(2)
     plain = "garden river window yellow morning paper simple travel coffee music".split()
