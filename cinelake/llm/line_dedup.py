@@ -63,8 +63,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, bitmap_bits: int = 26) -
 
     Lines are what line breaks separate, numbered from 0, and compared by their words in lower case. ``kind`` is
     ``exact``, or ``near`` if an earlier line is one word apart; earlier is a smaller doc_id, then a smaller number.
-    Lines of fewer than ``min_words`` words are never redundant. Null and empty texts have no such lines, and rows
-    without a doc_id take no part. Rows that repeat a doc_id count as one document. The bitmap of shared halves has
+    Every line with a word takes part; those of fewer than ``min_words`` words are redundant only if repeated exactly,
+    as one word is much of what they say. Null and empty texts have no such lines, and rows without a doc_id take no
+    part. Rows that repeat a doc_id count as one document. The bitmap of shared halves has
     two to the power ``bitmap_bits`` bits; more bits save work on very large inputs and change no result.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -79,7 +80,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, bitmap_bits: int = 26) -
     ).distinct()
 
 
-def _long_lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[object, int, list[bytes]]]:
+def _lines(batch: pa.RecordBatch, min_words: int = 1) -> Iterator[tuple[object, int, list[bytes]]]:
     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
         for number, line in enumerate((text or "").lower().encode().split(b"\n")):
             words = line.split()
@@ -92,10 +93,13 @@ def _line_hash(words: list[bytes]) -> int:
 
 
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line, hash, halves) of each line that is long enough."""
+    """(doc_id, line, hash, halves) of each line with a word; only lines of ``min_words`` words have halves."""
 
     def make(batch: pa.RecordBatch) -> dict[str, object]:
-        rows = [(doc, number, _line_hash(words), sorted(half_keys(words))) for doc, number, words in _long_lines(batch, min_words)]
+        rows = [
+            (doc, number, _line_hash(words), sorted(half_keys(words)) if len(words) >= min_words else [])
+            for doc, number, words in _lines(batch)
+        ]
         return {name: [row[i] for row in rows] for i, name in enumerate(("doc_id", "line", "hash", "halves"))}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -117,7 +121,7 @@ def _lines_with_neighbours(docs: DataFrame, lines: DataFrame, min_words: int, bi
     def make(batch: pa.RecordBatch) -> dict[str, object]:
         marks, mask = shared.value, (1 << bitmap_bits) - 1
         out: dict[str, list] = {"hash": [], "place": [], "text": []}
-        for doc_id, number, words in _long_lines(batch, min_words):
+        for doc_id, number, words in _lines(batch, min_words):
             if any(marks[(half & mask) >> 3] >> (half & 7) & 1 for half in half_keys(words)):
                 out["hash"].append(_line_hash(words))
                 out["place"].append({"doc_id": doc_id, "line": number})

@@ -87,13 +87,13 @@ def test_repeated_lines(spark):
     a = "this line has exactly seven plain words"
     rows = [
         (1, f"{a}\nshort one"), (2, f"{a.upper()}\nshort one"), (3, "this line has exactly eight plain words"),
-        (4, "this line has exactly seven very plain words\nthis line has plain seven exactly words"), (5, None), (6, ""), (None, a),
+        (4, "this line has exactly seven very plain words\nthis line has plain seven exactly words"), (5, None), (6, "\n版权所有。\nshort two"), (7, "版权所有。\n\n"), (8, ""), (None, a),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
-    assert got == {(2, 0, 1, 0, "exact"), (3, 0, 1, 0, "near"), (4, 0, 1, 0, "near")}
+    assert got == {(2, 0, 1, 0, "exact"), (2, 1, 1, 1, "exact"), (7, 0, 6, 1, "exact"), (3, 0, 1, 0, "near"), (4, 0, 1, 0, "near")}
     texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert texts == {1: rows[0][1], 2: "short one", 3: "", 4: "this line has plain seven exactly words", 5: None, 6: "", None: a}
+    assert texts == {1: rows[0][1], 2: "", 3: "", 4: "this line has plain seven exactly words", 5: None, 6: rows[5][1], 7: "\n", 8: "", None: a}
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
 
 
