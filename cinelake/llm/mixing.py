@@ -2,45 +2,49 @@
 
 Each source is cut into blocks of equal text size. A source of weight w must have received k blocks no sooner than
 the schedule's step k/w allows and no later than step (k+1)/w requires; taking at each step the released block with
-the earliest deadline keeps every source less than one block away from its share at all times. The schedule repeats
-after a fixed number of steps, so it is computed once for that period, and a block's step follows from its number.
+the earliest deadline keeps every source less than one block away from its share at all times. Steps are computed
+from the exact weights, so the distance does not grow with the corpus, however small a weight is.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def period_shares(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Steps of each source in a period: its weight's share, one at least, together exactly ``period``."""
-    total = sum(weights.values())
-    exact = {source: max(1.0, period * weight / total) for source, weight in weights.items()}
-    steps = {source: int(share) for source, share in exact.items()}
-    order = sorted(exact, key=lambda source: (steps[source] - exact[source], str(source)))
-    for source in order[: max(0, period - sum(steps.values()))]:
-        steps[source] += 1
-    while (over := sum(steps.values()) - period) > 0:  # the sources raised to one step take from the largest
-        steps[largest := max(steps, key=steps.get)] -= min(over, steps[largest] - 1)
-    return steps
+def block_steps(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, array]:
+    """The step of each of a source's ``blocks``: of released blocks, the earliest deadline first.
 
-
-def period_schedule(steps: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The steps at which each source's blocks of one period run: of released blocks, the earliest deadline first."""
-    period = sum(steps.values())
-    released: dict[int, list] = {}
-    for number, (source, share) in enumerate(steps.items()):
-        for k in range(share):
-            released.setdefault(k * period // share, []).append((-(-(k + 1) * period // share), number, source))
-    places: dict[str | None, list[int]] = {source: [] for source in steps}
-    ready: list = []
-    for step in range(period):
-        for block in released.get(step, ()):
-            heapq.heappush(ready, block)
-        places[heapq.heappop(ready)[2]].append(step)
-    return places
+    Takes time in proportion to the number of blocks; steps at which no block is released are passed over.
+    """
+    sources = list(weights)
+    exact = [Fraction(weights[source]) for source in sources]
+    gaps = [(sum(exact) / weight).as_integer_ratio() for weight in exact]  # steps from one block to the next
+    places = [array("q") for _ in sources]
+    waiting = [(0, number) for number, source in enumerate(sources) if blocks[source] > 0]
+    ready: list[tuple[int, int]] = []
+    step = 0
+    while waiting or ready:
+        if not ready:
+            step = max(step, waiting[0][0])
+        while waiting and waiting[0][0] <= step:
+            _, number = heapq.heappop(waiting)
+            gap, unit = gaps[number]
+            heapq.heappush(ready, (-(-(len(places[number]) + 1) * gap // unit), number))
+        _, number = heapq.heappop(ready)
+        own = places[number]
+        own.append(step)
+        step += 1
+        if len(own) < blocks[sources[number]]:
+            gap, unit = gaps[number]
+            heapq.heappush(waiting, (len(own) * gap // unit, number))
+    return dict(zip(sources, places, strict=True))
 
 
 def mix_sources(
@@ -48,7 +52,6 @@ def mix_sources(
     weights: dict[str | None, float] | None = None,
     temperature: float = 0.5,
     block_chars: int = 100_000,
-    period: int = 1024,
     cell_chars: int = 4_000_000,
 ) -> DataFrame:
     """``docs`` with (mix_block, mix_step, mix_place): sorted by step, then place, they are mixed to the weights.
@@ -58,8 +61,8 @@ def mix_sources(
     which lifts small sources. Every document stays, once: when a source ends, its later steps are empty and the
     others go on. Within a source the order is a fixed shuffle. A document belongs to the block in which it starts,
     so one longer than a block takes the room of several. Null and empty texts count as one character, documents
-    without a source are a source of their own, and columns already named mix_... are replaced. There may be as many
-    sources as fit in a quarter of ``period``, which grows if there are more.
+    without a source are a source of their own, and columns already named mix_... are replaced. The schedule has one
+    row for each block and is sent to every executor: about 20 bytes for each ``block_chars`` characters.
     """
     docs = docs.drop("mix_block", "mix_step", "mix_place")
     size = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
@@ -74,18 +77,20 @@ def mix_sources(
         least = min(weights.values(), default=1.0)
         weights |= {source: least / len(others) for source in others}
         weights |= {source: least for source in sizes if source not in weights}
-    steps = period_shares(weights, max(period, 4 * len(weights)))
-    period = sum(steps.values())
     spark = docs.sparkSession
-    # One row a source, and one a step of the period.
     shares = spark.createDataFrame(
-        [(source, steps[source], max(1, sizes[source] // cell_chars)) for source in steps],
-        "mix_source string, mix_share int, mix_cells long",
+        [(source, max(1, sizes[source] // cell_chars)) for source in weights], "mix_source string, mix_cells long"
     )
+    steps = block_steps(weights, {source: (sizes[source] - 1) // block_chars + 1 for source in weights})
+    numbers = spark.createDataFrame([(source, i) for i, source in enumerate(steps)], "mix_source string, mix_number int")
+    counts = [len(own) for own in steps.values()]
     schedule = spark.createDataFrame(
-        [(source, k, step) for source, places in period_schedule(steps).items() for k, step in enumerate(places)],
-        "mix_source string, mix_k int, mix_slot int",
-    )
+        pa.table({
+            "mix_number": pa.array(np.repeat(np.arange(len(counts), dtype=np.int32), counts)),
+            "mix_k": pa.array(np.concatenate([np.arange(n) for n in counts])),
+            "mix_step": pa.array(np.concatenate([np.frombuffer(own, np.int64) for own in steps.values()])),
+        })
+    ).join(F.broadcast(numbers), "mix_number")
     same_source = F.col("source").eqNullSafe(F.col("mix_source"))
     # A source's shuffle order is cut into cells of bounded size; only the cells' totals are summed over a source.
     placed = (
@@ -106,11 +111,6 @@ def mix_sources(
     blocks = started.withColumn("mix_block", F.expr(f"(mix_base + mix_before) div {block_chars}L")).withColumn(
         "mix_place", start - F.col("mix_block") * block_chars
     )
-    return blocks.join(
-        F.broadcast(schedule), same_source & (F.col("mix_k") == F.expr("mix_block % mix_share"))
-    ).select(
-        *[F.col(f"`{name}`") for name in docs.columns],
-        "mix_block",
-        F.expr(f"(mix_block div mix_share) * {period}L + mix_slot").alias("mix_step"),
-        "mix_place",
+    return blocks.join(F.broadcast(schedule), same_source & (F.col("mix_k") == F.col("mix_block"))).select(
+        *[F.col(f"`{name}`") for name in docs.columns], "mix_block", "mix_step", "mix_place"
     )

@@ -24,18 +24,21 @@ def test_url_rules(spark):
 
 
 def test_schedule_stays_within_one_block():
-    steps = mixing.period_shares({"a": 5, "b": 3, "c": 1.5, None: 0.001}, 97)
-    places = mixing.period_schedule(steps)
-    assert sum(steps.values()) == 97 and sorted(sum(places.values(), [])) == list(range(97))
-    for source, own in places.items():
-        for step in range(98):
-            assert abs(sum(p < step for p in own) - step * steps[source] / 97) < 1
+    for weights in ({"a": 5, "b": 3, "c": 1.5, None: 0.0001}, {i: (i + 1) ** 0.5 for i in range(20)}, {"a": 1}):
+        total, size = sum(weights.values()), 30_000
+        places = mixing.block_steps(weights, {source: int(size * w / total) + 2 for source, w in weights.items()})
+        assert sorted(p for own in places.values() for p in own if p < size) == list(range(size))
+        for source, own in places.items():
+            got = np.searchsorted(np.array(own), np.arange(size + 1))
+            assert np.abs(got - np.arange(size + 1) * weights[source] / total).max() < 1
+    ended = mixing.block_steps({"a": 1, "b": 1e-9}, {"a": 3, "b": 3})
+    assert list(ended["a"]) == [0, 1, 2] and ended["b"][2] > 1e9
 
 
 def test_mixing_keeps_every_document_and_the_weights(spark):
     rows = [(i, "a" if i % 3 else "b", "x" * (50 + i % 7)) for i in range(900)] + [(900, None, None), (901, "a", "y" * 5000), (1, "a", "x" * 51)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
-    got = mixing.mix_sources(docs, {"a": 1, "b": 1}, block_chars=500, period=8, cell_chars=3000).orderBy("mix_step", "mix_place", "doc_id").collect()
+    got = mixing.mix_sources(docs, {"a": 1, "b": 1}, block_chars=500, cell_chars=3000).orderBy("mix_step", "mix_place", "doc_id").collect()
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
     first = [r for r in got if r.source][:300]
     share = sum(len(r.text) for r in first if r.source == "a") / sum(len(r.text) for r in first)
