@@ -38,6 +38,9 @@ LOOKALIKE_OR_TRIPLE = re.compile(r"[^\W\d_][\d@$!|+€£]|([^\W\d_])\1\1")
 LETTERS = re.compile(r"[^\W\d_]+")
 # A path through a long word is settled each time after this many stretches of equal characters.
 SETTLE_AFTER = 40
+# Words of so many characters or fewer, side by side, may be pieces of a longer one.
+PIECE = 4
+PUNCTUATION = ".,;:?!\"'"
 # Marks a term that several different words of a document share.
 AGAIN = "+"
 
@@ -118,11 +121,31 @@ def is_disguised(word: str) -> bool:
 
 
 def word_terms(word: str, restorer: Restorer) -> set[str]:
-    """What a word adds to a document's features: itself, restored, and its first four, five and six letters."""
-    words = {max(LETTERS.findall(word), key=len, default="")}
+    """What a word adds to a document's features: its runs of letters and the restored word, each with its beginnings.
+
+    Those are the first four, five and six letters of longer ones; short ones count only whole.
+    """
+    words = set(LETTERS.findall(word))
     if is_disguised(word):
         words.add(restorer.restore(word.strip(".,;:?\"'")))
-    return {term for one in words if len(one) > 3 for term in ("=" + one, one[:4], one[:5], one[:6])}
+    return {term for one in words if one for term in (("=" + one, one[:4], one[:5], one[:6]) if len(one) > 3 else ("=" + one,))}
+
+
+def joined_pieces(words: list[str], wanted: set[str], longest: int) -> set[str]:
+    """Wanted words that short words side by side make together, and joined ones that hold lookalikes."""
+    found = set()
+    bare = [word.strip(PUNCTUATION) or word if len(word) <= PIECE + 3 else word for word in words]
+    for first, start in enumerate(bare):
+        if len(start) > PIECE:
+            continue
+        joined = start
+        for count, piece in enumerate(bare[first + 1 : first + longest], 2):
+            if len(piece) > PIECE or len(joined) + len(piece) > longest:
+                break
+            joined += piece
+            if (len(joined) > 3 or len(joined) == count) and (joined in wanted or not joined.isalpha()):
+                found.add(joined)
+    return found
 
 
 def lower_words(text: str | None) -> list[str]:
@@ -142,9 +165,13 @@ class TermFinder:
         self.restorer, self.wanted, self.keep = Restorer(costs), wanted, keep
         self.known: dict[str, set[str]] = {}
         self.plain: set[str] = set()  # words that add nothing wanted
+        self.whole = {term.removeprefix("=").removesuffix(AGAIN) for term in wanted or ()}
+        self.longest = max(map(len, self.whole), default=0)
 
     def find(self, texts: list[str | None]) -> list[set[str]]:
         split = [lower_words(text) for text in texts]
+        if self.whole:
+            split = [words + list(joined_pieces(words, self.whole, self.longest)) for words in split]
         if len(self.plain) + len(self.known) > self.keep:
             self.known, self.plain = {}, set()
         for word in set().union(*split).difference(self.plain, self.known):

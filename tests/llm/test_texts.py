@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from cinelake.llm import decontamination as dc
 from cinelake.llm import licenses, line_dedup, toxicity
 
@@ -63,12 +65,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels + [(5000, 1), (1, None)], "doc_id long, toxic int"))
     texts = {"you st00pid": 0, "you stup1d thing": 1, "m0r0n": 1, "m o r o n": 1, "a moooron!!": 1, "s.t.u.p.i.d": 1, "simple music": 0, "": 0, None: 0, "garden " * 50_000: 0, "garden" * 50_000: 0, "m-" + "o" * 50_000 + "-ron": 1}
     del texts["you st00pid"]
+    texts |= {"you are a m o r o n": 1, "y o u m o r o n": 1, "mo ron": 1, "moron—absolutely": 1, "so it is": 0}  # made up too
     new = spark.createDataFrame([(t, 1.0) for t in texts], "text string, score double")  # score: a clashing name
     assert {r.text: int(r.score >= 0.5) for r in toxicity.score_toxicity(new, model).collect()} == texts
     unlearned = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs.limit(0), unlearned).count() == 0
 
 
+def test_every_run_of_letters_counts():
+    restorer = toxicity.Restorer(toxicity.letter_costs(np.zeros(toxicity.CLASSES**3)))
+    assert {"=moron", "=absolutely", "=ass"} <= toxicity.word_terms("moron—absolutely…ass", restorer)
+
+
 def test_licences(spark):
     texts = {
         "Some text.\nReleased under the MIT License.": ["MIT"],
