@@ -23,6 +23,14 @@ SENTENCES: dict[str, list[str]] = {
     "gpl3-name": ["This work is licensed under the GNU General Public License, version 3", "Released under the GNU General Public License v3"],
     "gpl2-name": ["This work is licensed under the GNU General Public License, version 2", "Released under the GNU General Public License v2"],
     "gpl-redistribute": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "gpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "lgpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "later-than-2": ["either version 2 of the License, or (at your option) any later version"],
+    "later-than-2.1": ["either version 2.1 of the License, or (at your option) any later version"],
+    "lgpl3-redistribute": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "agpl3-redistribute": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -39,6 +47,12 @@ RULES: list[tuple[str, str]] = [
     ("GPL-3.0", "gpl3-name"),
     ("GPL-3.0-or-later", "gpl-redistribute"),
     ("GPL-2.0", "gpl2-name"),
+    ("GPL-2.0-or-later", "gpl-terms later-than-2"),
+    ("LGPL-2.1-or-later", r"lgpl-terms later-than-2\.1"),
+    ("LGPL-3.0-or-later", "lgpl3-redistribute"),
+    ("AGPL-3.0-or-later", "agpl3-redistribute"),
+    ("MPL-2.0", "mpl2-notice"),
+    ("ISC", "isc-grant"),
     ("CC-BY-4.0", "cc-by"),
     ("CC-BY-SA-4.0", "cc-by-sa"),
     ("CC-BY-NC-4.0", "cc-by-nc"),
@@ -47,18 +61,28 @@ RULES: list[tuple[str, str]] = [
 ]
 # Every known sentence has one of these, so texts without any need no closer look.
 TELLTALE = "(?i)licen[cs]|permi|copyright|redistribut|rights reserved"
-# White space is first reduced to single blanks and line ends, so that long runs of it take no longer to match.
-BLANKS, LINE_END = r"[^\S\n]+", r" ?\n[ \n]*"
-# A line that goes on in lower case is wrapped; otherwise sentences end at a line's end or after their mark.
-WRAPPED = r"\n(?=[a-z(])"
-SENTENCE_END = r"[.!?;:,]?\n|[.!?;:] |[.!?;:,]$|, (?=you may not)"
+# White space and comment marks are first reduced, so that long runs of them take no longer to match.
+REDUCED = [(r"[^\S\n]+", " "), (r"(?m)^ ?[/*#;%-]+", ""), (r" ?\n ?", "\n"), (r"\n\n+", "\n\n")]
+# Sentences end at their mark or an empty line, and may be wrapped at any word.
+SENTENCE_END = r"[.!?;:]\n+|,?\n\n|[.!?;:] |[.!?;:,]$|,[ \n](?=you may not)"
+# Where that gives no known sentence, lines are looked up too; one that goes on in lower case is part of the one before.
+LINE_END = r",?\n(?![a-z(])"
 
 
 def normalise(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def known_sentences(sentences: dict[str, list[str]]) -> dict[str, str]:
+    """Identifiers by normalised sentence; of one that texts are split within, the longest part stands for all."""
+    return {
+        normalise(max(re.split(SENTENCE_END, text), key=len)): name for name, texts in sentences.items() for text in texts
+    }
+
+
+def scan_licenses(
+    docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, str]] = RULES
+) -> DataFrame:
     """``docs`` with ``sentences``, the identifiers found in ``text`` in order, and ``licenses``, sorted by rule.
 
     Sentences match whatever their letter case, punctuation and line breaks. Texts without a licence, null and empty
@@ -66,17 +90,23 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``licenses``. Every row and column stays, except columns that already have these two names.
     """
     docs = docs.drop("sentences", "licenses")
-    known = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (normalise(text), name)])
+    known = F.create_map(*[F.lit(x) for pair in known_sentences(sentences).items() for x in pair])
     none = F.array().cast("array<string>")
 
     def identifier(sentence: F.Column) -> F.Column:
         return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
 
-    lines = F.regexp_replace(F.regexp_replace("text", BLANKS, " "), LINE_END, "\n")
-    parts = F.filter(F.split(F.regexp_replace(lines, WRAPPED, " "), SENTENCE_END), lambda x: x.rlike(TELLTALE) | x.rlike("(?i)you may not"))
+    def identifiers(part: F.Column) -> F.Column:
+        whole = identifier(part)
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(part, LINE_END), identifier))
+
+    text = F.col("text")
+    for pattern, new in REDUCED:
+        text = F.regexp_replace(text, pattern, new)
+    parts = F.filter(F.split(text, SENTENCE_END), lambda x: x.rlike(TELLTALE) | x.rlike(r"(?i)you\s+may\s+not"))
     found = docs.withColumn(
-        "sentences", F.when(F.col("text").rlike(TELLTALE), F.array_compact(F.transform(parts, identifier))).otherwise(none)
+        "sentences", F.when(F.col("text").rlike(TELLTALE), F.array_compact(F.flatten(F.transform(parts, identifiers)))).otherwise(none)
     )
     order = F.array_join("sentences", " ")
-    stated = [F.when(order.rlike(rf"(?<![\w-])(?:{rule})(?![\w-])"), F.lit(name)) for name, rule in RULES]
+    stated = [F.when(order.rlike(rf"(?<![\w.-])(?:{rule})(?![\w.-])"), F.lit(name)) for name, rule in rules]
     return found.withColumn("licenses", F.when(F.size("sentences") > 0, F.array_compact(F.array(*stated))).otherwise(none))

@@ -91,6 +91,23 @@ def test_licences(spark):
     assert {r.text: r.licenses for r in licenses.scan_licenses(docs).collect()} == texts
 
 
+def test_licence_notices_wrapped_anywhere(spark):
+    gnu = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU\n * {}General Public License as published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version."
+    mit = [licenses.SENTENCES[s][0] for s in ("mit-grant", "mit-notice")]
+    texts = {
+        "/*\n * " + gnu.format(":", "", ",", 3): ["GPL-3.0-or-later"], gnu.format(";", "", ";", 2): ["GPL-2.0-or-later"],
+        gnu.format(";", "Lesser ", ";", 2.1): ["LGPL-2.1-or-later"], gnu.format(":", "Lesser ", ",", 3): ["LGPL-3.0-or-later"],
+        gnu.format(":", "Affero ", ",", 3): ["AGPL-3.0-or-later"],
+        f"MIT License\n\n{mit[0]}:\n\n{mit[1]}.".replace('(the "Software")', '(the\n"Software")'): ["MIT"],
+        "# " + licenses.SENTENCES["mpl2-notice"][0].replace("Mozilla ", "\n# Mozilla ") + ".": ["MPL-2.0"],
+        licenses.SENTENCES["isc-grant"][0] + ".": ["ISC"], "A title\nReleased under the MIT License\nAnother line": ["MIT"],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licenses for r in licenses.scan_licenses(docs).collect()} == texts
+    own = licenses.scan_licenses(docs.limit(1).selectExpr("'Free: licence of my own.' AS text"), {"own": ["licence of my own"]}, [("Own", "own")])
+    assert own.first().licenses == ["Own"]
+
+
 def test_repeated_lines(spark):
     a = "this line has exactly seven plain words"
     rows = [
