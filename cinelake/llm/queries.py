@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from cinelake.llm import (
     decontamination,
+    filter_audit,
+    lexical_search,
     licenses,
     line_dedup,
     mixing,
     near_duplicates,
+    shingle_duplicates,
     token_files,
     toxicity,
     url_rules,
@@ -104,3 +107,18 @@ def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector, the five others with the largest inner product."""
     return vector_search.top_matches(_table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def shingle_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share 85 % of their five-word shingles or more, and keep one of each group."""
+    return shingle_duplicates.shingle_duplicates(_table(spark, root, "documents"), shingle_words=5, percent=85)
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    return lexical_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove at each step of all their orders, per language."""
+    return filter_audit.audit_filters(spark, f"{root}/documents.parquet", _table(spark, root, "labels"))
