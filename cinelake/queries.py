@@ -15,6 +15,8 @@ from cinelake.plans import basics, collaboration, enrichment, finances, graph, j
 from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
+from cinelake.session import join_path
+from cinelake.sources.sinks import output_root, write_version
 from cinelake.sources.tables import Sources
 
 
@@ -385,8 +387,6 @@ def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = N
     Output tables go under ``out`` (default: the session's warehouse folder),
     with the stream's progress beside them. A rerun resumes from there.
     """
-    from cinelake.session import join_path
-    from cinelake.sources.sinks import output_root
     from cinelake.streaming.enrichment_stream import run_enrichment_stream, stream_key
 
     src = Sources(spark, root)
@@ -509,16 +509,32 @@ def ml_eval(spark: SparkSession, root: str, predictions: DataFrame | None = None
     return models.ml_eval(_titles(spark, root), predictions)
 
 
-def ml_grid_search_forest(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+def ml_joint_forest(spark: SparkSession, root: str, ratings: str = "panel_ratings", out: str | None = None) -> DataFrame:
+    """Test predictions of one forest for both targets; its ten most important features are written beside them."""
     from cinelake.ml import models
-    return models.grid_search_forest(_titles(spark, root), parallelism)[0]
+    titles = titles_plan.build_titles(Sources(spark, root).with_ratings(ratings))
+    predictions, top = models.ml_joint_forest(titles)
+    write_version(top, join_path(output_root(spark, out), "joint_forest_features"))
+    return predictions
 
 
-def ml_grid_search_boosted(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+def ml_grid_search_forest(spark: SparkSession, root: str, ratings: str = "title_ratings") -> DataFrame:
+    """Cross-validated errors of 48 forests."""
     from cinelake.ml import models
-    return models.grid_search_boosted(_titles(spark, root), parallelism)[0]
+    titles = titles_plan.build_titles(Sources(spark, root).with_ratings(ratings))
+    return models.grid_search_forest(models.feature_matrix(titles))[0]
 
 
-def train_rating_models(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+def ml_grid_search_boosted(spark: SparkSession, root: str, ratings: str = "title_ratings") -> DataFrame:
+    """Cross-validated errors of 72 series of boosted trees."""
     from cinelake.ml import models
-    return models.train_rating_models(_titles(spark, root), parallelism)
+    titles = titles_plan.build_titles(Sources(spark, root).with_ratings(ratings))
+    return models.grid_search_boosted(models.feature_matrix(titles))[0]
+
+
+def train_rating_models(spark: SparkSession, root: str, ratings: str = "panel_ratings", out: str | None = None) -> DataFrame:
+    """Test errors of four models; the ten features that matter most to the single forest are written beside them."""
+    from cinelake.ml import models
+    errors, top = models.train_rating_models(titles_plan.build_titles(Sources(spark, root).with_ratings(ratings)))
+    write_version(top, join_path(output_root(spark, out), "rating_model_features"))
+    return errors
