@@ -4,18 +4,21 @@ Quantiles interpolate linearly: for sorted values x0..x(n-1), quantile p sits
 at position (n-1)*p (Spark's ``percentile``). The exact forms first reduce the
 rows to a histogram of distinct values per group (a partial-aggregated
 shuffle), then run the weighted ``percentile`` over that histogram, so the
-per-group state is bounded by the number of distinct values, not by rows. An
-approximate, fixed-memory form (``approx_quartiles``) is offered for value
-domains that are too wide for that.
+per-group state is bounded by the number of distinct values, not by rows. Where
+values are as many as rows, such as votes, ``narrowed_quantiles`` finds them with
+a fixed number of counters per round, and ``approx_quartiles`` in a single pass.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.session import stored
+
 QUARTILES = (0.25, 0.5, 0.75)
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
@@ -35,20 +38,58 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str | Column) -> Da
     )
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str | Column) -> DataFrame:
+def narrowed_quantiles(hist: DataFrame, by: Sequence[str], probabilities: Sequence[float], counters: int = 1000) -> DataFrame:
+    """Exact interpolated quantiles of a ``value_histogram`` whose distinct values are too many for one task.
+
+    Returns (by..., n, q) with the quantiles in the array ``q``. Each round cuts the range that holds a wanted rank into
+    ``counters`` parts of equal width, counts the rows in each, and goes on with the part that holds the rank, until that
+    has one value. So a task never holds more than the counters, and few rounds do: three for whole numbers up to a
+    billion. The groups must be few, such as the types of titles; values must be finite.
+    """
+    spark = hist.sparkSession
+    key = F.to_json(F.struct(*by)) if by else F.lit("")
+    rows = stored(hist.withColumn("_key", key))
+    groups = rows.groupBy("_key", *by).agg(F.sum("_c").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect()
+    ranks = {(g["_key"], rank) for g in groups for p in probabilities for rank in (math.floor((g.n - 1) * p), math.ceil((g.n - 1) * p))}
+    ends = {g["_key"]: (g.low, g.high) for g in groups}
+    found = {(group, rank): (*ends[group], 0) for group, rank in ranks}  # the range of values, and the rows below it
+    while wide := [(*search, *found[search]) for search in ranks if found[search][0] < found[search][1]]:
+        searches = spark.createDataFrame(wide, "_key string, rank long, low double, high double, below long")
+        part = F.least(F.floor((F.col("_v") - F.col("low")) / (F.col("high") - F.col("low")) * counters), F.lit(counters - 1))
+        counted = rows.join(F.broadcast(searches), "_key").where("_v BETWEEN low AND high").groupBy("_key", "rank", "below", part.alias("part")).agg(
+            F.sum("_c").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+        up_to = F.col("below") + F.sum("n").over(Window.partitionBy("_key", "rank").orderBy("part"))
+        for row in counted.withColumn("up_to", up_to).where("rank >= up_to - n AND rank < up_to").collect():
+            found[row["_key"], row["rank"]] = (row.low, row.high, row.up_to - row.n)
+
+    def quantile(group: str, n: int, p: float) -> float:
+        place = (n - 1) * p
+        low, high = (found[group, rank][0] for rank in (math.floor(place), math.ceil(place)))
+        return low + (high - low) * (place - math.floor(place))
+
+    fields = ", ".join([*(f"{hist.schema[name].name} {hist.schema[name].dataType.simpleString()}" for name in by), "n long", "q array<double>"])
+    return spark.createDataFrame([(*(g[name] for name in by), g.n, [quantile(g["_key"], g.n, p) for p in probabilities]) for g in groups], fields)
+
+
+def box_stats(df: DataFrame, by: Sequence[str], value: str | Column, wide: bool = False) -> DataFrame:
     """Box-plot statistics of ``value`` per group ``by`` (at least one group column).
 
     n, q1, median, q3, whisker_low/high (extreme values inside the fences
     q1 - 1.5*IQR and q3 + 1.5*IQR, inclusive) and n_outliers (values outside).
-    Groups without any non-null value are absent.
+    Groups without any non-null value are absent. ``wide`` is for few groups
+    with very many distinct values (see ``narrowed_quantiles``).
     """
     if not by:
         raise ValueError("box_stats needs at least one group column")
     hist = value_histogram(df, by, value)
-    q = hist.groupBy(*by).agg(
-        F.sum("_c").alias("n"),
-        F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("_c")).alias("_q"),
-    )
+    if wide:
+        hist = stored(hist)
+        q = narrowed_quantiles(hist, by, QUARTILES).withColumnRenamed("q", "_q")
+    else:
+        q = hist.groupBy(*by).agg(
+            F.sum("_c").alias("n"),
+            F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("_c")).alias("_q"),
+        )
     q = q.select(
         *by, "n",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.bins import floor_bin, vote_bin, vote_label
 from cinelake.operators.counting import counts, with_share
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import bounded_broadcast, lookup
 from cinelake.operators.ranking import rank_small, top_rows
 
 EXCERPT_TYPES = ["Movies", "Series", "Shorts"]
@@ -64,6 +64,36 @@ def titles_by_language(titles: DataFrame, languages: DataFrame, min_votes: int =
     return lookup(per_code, "code", languages, "language_name").select("code", "language_name", "n", "share")
 
 
+def vote_slider(titles: DataFrame, countries: DataFrame, languages: DataFrame, step: int = 100, top: int = 20000) -> DataFrame:
+    """Titles by type, country and language above every threshold ``step``, 2 * ``step``, ... ``top``, in one pass.
+
+    A title is counted once, at the highest threshold that it meets; sums from the highest threshold down give all
+    others. Beside each count stand its share of the facet's counts, all titles, and those with a value in the facet.
+    """
+    meets = F.least(F.floor(F.col("IMDBVotes") / step) * step, F.lit(top)).cast("int")
+    rows = titles.where(F.col("IMDBVotes") >= step).select(meets.alias("threshold"), F.array(
+        F.struct(F.lit("type").alias("facet"), F.array("Type").alias("found")),
+        F.struct(F.lit("country").alias("facet"), F.array_distinct("OriginCountry").alias("found")),
+        F.struct(F.lit("language").alias("facet"), F.array("OriginalLanguage").alias("found"))).alias("facets"))
+    found = rows.select("threshold", F.inline("facets")).withColumn("found", F.filter("found", lambda value: value.isNotNull()))
+    # Each value of a title counts; so do, for the facet, the title itself and whether it has a value at all.
+    marks = F.expr("concat(transform(found, x -> struct('value' AS kind, x AS value)), "
+                   "if(size(found) > 0, array(struct('known' AS kind, '' AS value)), array()), array(struct('all' AS kind, '' AS value)))")
+    per_step = found.select("threshold", "facet", F.inline(marks)).groupBy("facet", "kind", "value", "threshold").agg(F.count("kind").alias("n"))
+    from_top = Window.partitionBy("facet", "kind", "value").orderBy(F.desc("threshold"))
+    # The sum holds down to the next threshold at which further titles come in.
+    summed = per_step.select("facet", "kind", "value", "threshold", F.sum("n").over(from_top).alias("n"),
+                             F.lead("threshold", 1, 0).over(from_top).alias("next"))
+    sums = summed.select("facet", "kind", "value", "n", F.explode(F.sequence(F.col("next") + step, "threshold", F.lit(step))).alias("min_votes"))
+    totals = sums.where("kind <> 'value'").groupBy("facet", "min_votes").agg(
+        F.max(F.when(F.col("kind") == "all", F.col("n"))).alias("n_titles"), F.max(F.when(F.col("kind") == "known", F.col("n"))).alias("n_known"))
+    names = countries.select(F.lit("country").alias("facet"), F.col("code").alias("value"), "name").union(
+        languages.select(F.lit("language"), "code", "name"))
+    values = with_share(sums.where("kind = 'value'"), within=["facet", "min_votes"])
+    named = values.join(bounded_broadcast(names, 10_000), ["facet", "value"], "left").join(totals, ["facet", "min_votes"])
+    return named.select("min_votes", "facet", "value", F.coalesce("name", "value").alias("value_name"), "n", "share", "n_titles", "n_known")
+
+
 def origin_coverage(titles: DataFrame, min_votes: int = 100) -> DataFrame:
     """How many titles above the threshold have a known origin country and a known language."""
     sel = titles.filter(F.col("IMDBVotes") >= F.lit(min_votes))
@@ -180,3 +210,19 @@ FROM titles WHERE Runtime <= 240 AND StartYear IS NOT NULL GROUP BY ALL
 PALETTE_SLOTS_SQL = """
 SELECT Type, CAST((row_number() OVER (ORDER BY Type) - 1) % 10 AS INTEGER) AS slot FROM (SELECT DISTINCT Type FROM titles)
 """
+
+VOTE_SLIDER_SQL = """
+WITH steps AS (SELECT CAST(unnest(range(100, 20001, 100)) AS INTEGER) AS min_votes),
+e AS (SELECT tconst, IMDBVotes, 'type' AS facet, Type AS value FROM titles
+      UNION ALL SELECT DISTINCT tconst, IMDBVotes, 'country', unnest(OriginCountry) FROM titles
+      UNION ALL SELECT tconst, IMDBVotes, 'language', OriginalLanguage FROM titles),
+c AS (SELECT min_votes, facet, value, count(*) AS n FROM steps JOIN e ON IMDBVotes >= min_votes
+      WHERE value IS NOT NULL GROUP BY ALL),
+k AS (SELECT min_votes, facet, count(DISTINCT tconst) AS n_known FROM steps JOIN e ON IMDBVotes >= min_votes
+      WHERE value IS NOT NULL GROUP BY ALL),
+t AS (SELECT min_votes, count(*) AS n_titles FROM steps JOIN titles ON IMDBVotes >= min_votes GROUP BY ALL),
+names AS (SELECT 'country' AS facet, code AS value, name FROM countries UNION ALL SELECT 'language', code, name FROM languages)
+SELECT min_votes, facet, value, coalesce(name, value) AS value_name, n,
+  n / sum(n) OVER (PARTITION BY min_votes, facet) AS share, n_titles, n_known
+FROM c JOIN k USING (min_votes, facet) JOIN t USING (min_votes) LEFT JOIN names USING (facet, value)
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from cinelake.operators.ranking import top_per_group
 from cinelake.plans import enrichment, finances, genres, graph, people, ratings
 from cinelake.plans.titles import build_titles, movie_excerpt, title_type_audit
-from cinelake.schemas import ENRICHMENT
+from cinelake.schemas import ENRICHMENT, SOURCE_SCHEMAS
 from cinelake.session import join_path
-from cinelake.sources.sinks import latest_version, output_root, read_latest, write_version
+from cinelake.sources.dumps import read_dump, write_dump
+from cinelake.sources.sinks import latest_version, new_version, output_root, read_latest, write_version
 from cinelake.sources.tables import Sources
 
 DEFAULT_FOLDER = "cinelake"
@@ -163,6 +165,31 @@ def _page_ranking(page: str, mart: DataFrame, n: int) -> DataFrame:
                       "value", "titles")
 
 
+def person_search(spark: SparkSession, root: str, text: str = "", out: str | None = None) -> DataFrame:
+    """Write the directory of everyone on popular movies, and answer the search from the written table."""
+    src = Sources(spark, root)
+    directory = people.people_directory(build_titles(src, min_votes=25000), src.countries)
+    return people.search_people(TableWriter(spark, out).write("people_directory", directory), text)
+
+
+DUMPS = ["title_basics", "title_ratings", "name_basics", "title_principals"]
+
+
+def load_dumps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the four catalogue tables as dumps, load these into tables of their own, and return all loaded rows."""
+    src, w = Sources(spark, root), TableWriter(spark, out)
+    run = join_path(w.root, "dumps", new_version())
+    loaded = []
+    for name in DUMPS:
+        write_dump(src.table(name), join_path(run, name))
+        table = w.write(f"loaded_{name}", read_dump(spark, join_path(run, name), name))
+        loaded.append(table.select(F.lit(name).alias("dump"), "*"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
+    order = ["dump", "tconst", *SOURCE_SCHEMAS["title_basics"].fieldNames()[1:], "averageRating", "numVotes",
+             *SOURCE_SCHEMAS["name_basics"].fieldNames(), "ordering", "category", "job", "characters"]
+    return rows.select(*order)
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the network's node, edge and drawing-attribute tables; report rows per table."""
     src = Sources(spark, root)

@@ -11,13 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.counting import counts
 from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import rank_small, top_rows
-from cinelake.operators.stats import BOX_COLUMNS, approx_quartiles, box_stats, describe, median_by
+from cinelake.operators.stats import (
+    BOX_COLUMNS,
+    approx_quartiles,
+    box_stats,
+    describe,
+    median_by,
+    narrowed_quantiles,
+    value_histogram,
+)
 from cinelake.plans.basics import country_entries
 from cinelake.schemas import DISPLAY_TYPES
 
@@ -122,23 +130,28 @@ def rating_by_runtime(titles: DataFrame, max_runtime: int = 240,
                                               F.count(F.lit(1)).alias("n"))
 
 
+def source_measures(titles: DataFrame) -> DataFrame:
+    """(measure, value): the votes and ratings of both sources, one row each."""
+    stacked = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                        for m in SOURCE_MEASURES])
+    return titles.select(F.inline(stacked))
+
+
 def rating_sources_compare(titles: DataFrame) -> DataFrame:
-    """Coverage and medians of votes and ratings from the two rating sources, in one scan."""
-    def med(c):
-        return F.percentile(F.col(c).cast("double"), F.lit(0.5))
-    return titles.agg(
-        F.count("IMDBRating").alias("n_imdb"), F.count("TMDBRating").alias("n_tmdb"),
-        med("IMDBVotes").alias("median_imdb_votes"), med("TMDBVotes").alias("median_tmdb_votes"),
-        med("IMDBRating").alias("median_imdb_rating"), med("TMDBRating").alias("median_tmdb_rating"),
-    )
+    """Coverage and exact medians of votes and ratings from the two rating sources, in one scan of the sources."""
+    found = narrowed_quantiles(value_histogram(source_measures(titles), ["measure"], "value"), ["measure"], [0.5])
+
+    def of(measure: str, column: Column) -> Column:
+        return F.max(F.when(F.col("measure") == measure, column))
+    return found.agg(
+        *[F.coalesce(of(f"{source}Rating", F.col("n")), F.lit(0)).alias(f"n_{source.lower()}") for source in ("IMDB", "TMDB")],
+        *[of(f"{source}{kind}", F.col("q")[0]).alias(f"median_{source.lower()}_{kind.lower()}")
+          for kind in ("Votes", "Rating") for source in ("IMDB", "TMDB")])
 
 
 def rating_sources_box(titles: DataFrame) -> DataFrame:
     """Box statistics of the four vote and rating measures; a measure without values has n = 0."""
-    stacked = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                        for m in SOURCE_MEASURES])
-    long = titles.select(F.explode(stacked).alias("m")).select("m.measure", "m.value")
-    box = box_stats(long, ["measure"], "value")
+    box = box_stats(source_measures(titles), ["measure"], "value", wide=True)
     measures = titles.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in SOURCE_MEASURES])).alias("measure"))
     return measures.join(F.broadcast(box), "measure", "left").select(

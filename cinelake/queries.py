@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, collaboration, enrichment, finances, graph, jobs, people, ratings
+from cinelake.plans import basics, collaboration, enrichment, finances, graph, jobs, network, people, ratings
 from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
@@ -82,6 +82,12 @@ def origin_coverage(spark: SparkSession, root: str, min_votes: int = 100) -> Dat
     return basics.origin_coverage(_titles(spark, root), min_votes)
 
 
+def vote_slider(spark: SparkSession, root: str) -> DataFrame:
+    """Titles by type, country and language above each of 200 vote thresholds."""
+    src = Sources(spark, root)
+    return basics.vote_slider(titles_plan.build_titles(src), src.countries, src.languages)
+
+
 def vote_bins(spark: SparkSession, root: str) -> DataFrame:
     return basics.vote_bins(_titles(spark, root))
 
@@ -253,6 +259,11 @@ def person_rating_box(spark: SparkSession, root: str, role: str = "Actors", name
     return people.person_rating_box(_titles(spark, root, min_votes=PEOPLE_VOTES), role, name)
 
 
+def person_search(spark: SparkSession, root: str, text: str = "", out: str | None = None) -> DataFrame:
+    """People on popular movies whose name contains ``text``, with their figures; from a directory written first."""
+    return jobs.person_search(spark, root, text, out)
+
+
 def namesake_audit(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     titles = titles_plan.build_titles(src, min_votes=PEOPLE_VOTES)
@@ -344,6 +355,10 @@ def collaboration_steps(spark: SparkSession, root: str, start: str | None = None
     return collaboration.collaboration_steps(_titles(spark, root, min_votes=PEOPLE_VOTES), start)
 
 
+def network_structure(spark: SparkSession, root: str) -> DataFrame:
+    return network.network_structure(_titles(spark, root, min_votes=PEOPLE_VOTES))
+
+
 # -- enrichment -------------------------------------------------------------------------------------------------
 
 def enrichment_work_list(spark: SparkSession, root: str, min_votes: int = 100) -> DataFrame:
@@ -403,6 +418,11 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return jobs.build_marts(spark, root, out)
 
 
+def load_dumps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the catalogue tables as published dumps under ``out``, load them again, and return the loaded rows."""
+    return jobs.load_dumps(spark, root, out)
+
+
 def page_leaderboards(spark: SparkSession, root: str, out: str | None = None, n_people: int = 10,
                       n_money: int = 20) -> DataFrame:
     """All rankings of the people and finance pages, read from marts that are written first where they are missing."""

@@ -13,6 +13,7 @@ CASES = [
     ("titles_by_country", basics.TITLES_BY_COUNTRY_SQL),
     ("titles_by_language", basics.TITLES_BY_LANGUAGE_SQL),
     ("origin_coverage", basics.ORIGIN_COVERAGE_SQL),
+    ("vote_slider", basics.VOTE_SLIDER_SQL),
     ("vote_bins", basics.VOTE_BINS_SQL),
     ("vote_bin_type_share", basics.VOTE_BIN_TYPE_SHARE_SQL),
     ("palette_slots", basics.PALETTE_SLOTS_SQL),

@@ -222,3 +222,26 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark):
     expected = {("a", 1, "x"), ("b", None, None), (None, 3, "z"), ("c", 4, "w")}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in keyed_upsert(once, updates, "k").collect()} == expected
+
+
+@pytest.mark.parametrize("counters", [2, 1000])
+def test_narrowed_quantiles_equal_sorted_ones(spark, root, counters):
+    from cinelake.operators.stats import narrowed_quantiles, value_histogram
+    from cinelake.sources.tables import Sources
+    src = Sources(spark, root)
+    rows = [("votes", float(r.numVotes)) for r in src.title_ratings.collect()]
+    rows += [("budget", float(r.Budget)) for r in src.enrichment.where("Budget > 0").collect()]
+    rows += [("tiny", x) for x in (-1e200, -1e-200, 0.0, 0.1 + 0.2, 0.3, 1e-300, 5e17)] + [(None, 4.0), ("one", 7.0), ("none", None)]
+    values: dict = {}
+    for group, value in rows:
+        if value is not None:
+            values.setdefault(group, []).append(value)
+    df = spark.createDataFrame(rows, "g string, v double")
+    found = narrowed_quantiles(value_histogram(df, ["g"], "v"), ["g"], [0.0, 0.25, 0.5, 1.0], counters).collect()
+    assert {r.g: r.n for r in found} == {g: len(v) for g, v in values.items()}
+    for row in found:
+        ordered = sorted(values[row.g])
+        for p, q in zip([0.0, 0.25, 0.5, 1.0], row.q):
+            place = (len(ordered) - 1) * p
+            low, high = ordered[int(place)], ordered[min(int(place) + 1, len(ordered) - 1)]
+            assert math.isclose(q, low + (high - low) * (place - int(place)), rel_tol=1e-12)
