@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, with the memory it has freed given back to the system when a task ends.
+
+    Python workers live on and serve later stages, whose memory would come on top of what they hold.
+    """
+
+    @wraps(run)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of glibc only
+        if trim:
+            trim(0)
+
+    return task
+
+
 def map_columns(
     df: DataFrame,
     make: Callable[..., dict[str, object]],
@@ -62,7 +81,7 @@ def map_columns(
                     [_as_array(columns[field.name], field.type) for field in target], schema=target
                 )
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(returning_memory(run), schema)
 
 
 def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

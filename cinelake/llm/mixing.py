@@ -61,14 +61,16 @@ def mix_sources(
     which lifts small sources. Every document stays, once: when a source ends, its later steps are empty and the
     others go on. Within a source the order is a fixed shuffle. A document belongs to the block in which it starts,
     so one longer than a block takes the room of several. Null and empty texts count as one character, documents
-    without a source are a source of their own, and columns already named mix_... are replaced. The schedule has one
+    without a source are a source of their own, and columns already named as the three new ones are replaced. The schedule has one
     row for each block and is sent to every executor: about 20 bytes for each ``block_chars`` characters.
     """
     docs = docs.drop("mix_block", "mix_step", "mix_place")
+    names = docs.columns
+    docs = docs.toDF(*[name if name in ("doc_id", "source", "text") else f"c{i}" for i, name in enumerate(names)])
     size = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
     sizes = {row[0]: row[1] for row in docs.groupBy("source").agg(F.sum(size)).collect()}
     if not sizes:
-        return docs.selectExpr("*", "0L AS mix_block", "0L AS mix_step", "0L AS mix_place")
+        return docs.toDF(*names).selectExpr("*", "0L AS mix_block", "0L AS mix_step", "0L AS mix_place")
     if weights is None:
         weights = {source: float(chars) ** temperature for source, chars in sizes.items()}
     else:
@@ -112,5 +114,5 @@ def mix_sources(
         "mix_place", start - F.col("mix_block") * block_chars
     )
     return blocks.join(F.broadcast(schedule), same_source & (F.col("mix_k") == F.col("mix_block"))).select(
-        *[F.col(f"`{name}`") for name in docs.columns], "mix_block", "mix_step", "mix_place"
-    )
+        *docs.columns, "mix_block", "mix_step", "mix_place"
+    ).toDF(*names, "mix_block", "mix_step", "mix_place")

@@ -149,13 +149,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` without near duplicates: of each component the row with the smallest doc_id stays.
 
-    Rows that repeat that doc_id are dropped too. Rows without a doc_id cannot be told apart by it and all stay.
+    Rows that repeat that doc_id are dropped too. Rows without a doc_id cannot be told apart by it and all stay. Other
+    columns may have any name.
     """
+    names = docs.columns
+    docs = docs.toDF(*[name if name in ("doc_id", "text") else f"c{i}" for i, name in enumerate(names)])
     found = cut_lineage(near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null"))
     extra = found.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
     repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+        kept = once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    return kept.toDF(*names)

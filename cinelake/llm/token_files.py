@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.common import returning_memory
+
 # Stands for a null doc_id in the .ids files.
 NO_ID = -(2**63)
 
@@ -129,7 +131,7 @@ def write_token_files(
         laid.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .select("doc_id", "text")
-        .mapInArrow(write, "part long, name string, n_docs long, n_tokens long, width long")
+        .mapInArrow(returning_memory(write), "part long, name string, n_docs long, n_tokens long, width long")
     )
     spark = docs.sparkSession
     parts.write.parquet(f"{folder}/parts-written")
@@ -178,4 +180,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
 
     parts = spark.read.parquet(f"{folder}/parts").select("part", "name", "n_docs", "base", "width")
-    return parts.repartition(max(1, parts.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return parts.repartition(max(1, parts.count())).mapInArrow(returning_memory(read), "doc_id long, start long, n_tokens long, ids binary")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import as_bytes, map_columns
+from cinelake.llm.common import as_bytes, map_columns, returning_memory, stored
 
 # The letters that a digit or symbol may stand for.
 LOOKALIKES = {
@@ -59,7 +59,7 @@ def count_characters(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["code", "n"])
 
     counts = np.zeros(CLASSES**3, np.int64)
-    for code, n in docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
+    for code, n in docs.select("text").mapInArrow(returning_memory(count), "code long, n long").groupBy("code").agg(F.sum("n")).collect():
         counts[code] = n
     return counts
 
@@ -218,7 +218,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, m
     sample = docs.select("doc_id", "text").join(labels, "doc_id").groupBy(F.xxhash64("text").alias("copy")).agg(
         F.first("text").alias("text"), F.max("toxic").alias("toxic")
     )
-    sample = sample.select("text", "toxic").cache()
+    sample = stored(sample.select("text", "toxic"))
     sizes = {toxic: n for toxic, n in sample.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     model = ToxicityModel(costs, {}, math.log((toxic + 0.5) / (clean + toxic + 1) / ((clean + 0.5) / (clean + toxic + 1))))
@@ -226,7 +226,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, m
         terms = _telling_terms(sample, costs, clean, toxic, max_terms)
         if terms:
             model = ToxicityModel(costs, *_fit(sample, costs, terms))
-    sample.unpersist()
     return model
 
 
@@ -234,20 +233,20 @@ def _telling_terms(sample: DataFrame, costs: np.ndarray, clean: int, toxic: int,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = TermFinder(costs)
         for batch in batches:
-            found: tuple[Counter, Counter] = (Counter(), Counter())
-            for at in range(0, batch.num_rows, 250):  # the words of few texts at a time are in memory
+            for at in range(0, batch.num_rows, 250):  # the words and terms of few texts at a time are in memory
                 rows = batch.slice(at, 250)
+                found: tuple[Counter, Counter] = (Counter(), Counter())
                 for terms, label in zip(finder.find(rows.column("text").to_pylist()), rows.column("toxic").to_pylist(), strict=True):
                     found[label].update(terms)
-            terms = list(found[0].keys() | found[1].keys())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(terms, pa.string()), *(pa.array([one[t] for t in terms], pa.int64()) for one in found)],
-                names=["term", "clean", "toxic"],
-            )
+                terms = list(found[0].keys() | found[1].keys())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms, pa.string()), *(pa.array([one[t] for t in terms], pa.int64()) for one in found)],
+                    names=["term", "clean", "toxic"],
+                )
 
     share = toxic / (clean + toxic)
     excess = F.expr(f"(toxic - (clean + toxic) * {share}) / sqrt((clean + toxic) * {share} * {1 - share} + 1)")
-    counts = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
+    counts = sample.mapInArrow(returning_memory(count), "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     best = counts.where("toxic > 2").withColumn("excess", excess).where("excess > 3")
