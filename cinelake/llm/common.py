@@ -10,6 +10,8 @@ from functools import wraps
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, from ``spark.checkpoint.dir``."""
@@ -55,6 +57,15 @@ def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return task
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by bytes, unless the session has a limit of its own: by default only their rows are limited.
+
+    A batch of long texts is held several times over, by the executor and by its Python worker.
+    """
+    if not spark.conf.get(BATCH_BYTES, ""):
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def map_columns(
     df: DataFrame,
     make: Callable[..., dict[str, object]],
@@ -70,6 +81,7 @@ def map_columns(
     and given to ``make`` as its second argument. With ``gather``, Arrow batches are first joined until they have so
     many bytes, for a ``make`` whose calls are expensive.
     """
+    bound_batches(df.sparkSession)
     target = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import returning_memory
+from cinelake.llm.common import bound_batches, returning_memory
 
 # Stands for a null doc_id in the .ids files.
 NO_ID = -(2**63)
@@ -125,6 +125,7 @@ def write_token_files(
                 [{"part": part, "name": name, "n_docs": count, "n_tokens": total, "width": encoder.dtype.itemsize}]
             )
 
+    bound_batches(docs.sparkSession)
     laid = docs.select(F.col("doc_id").cast("long"), "text", *[F.col(c).alias(f"order_{i}") for i, c in enumerate(order)])
     keys = [f"order_{i}" for i in range(len(order))]
     parts = (

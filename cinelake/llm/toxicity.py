@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import as_bytes, map_columns, returning_memory, stored
+from cinelake.llm.common import as_bytes, bound_batches, map_columns, returning_memory, stored
 
 # The letters that a digit or symbol may stand for.
 LOOKALIKES = {
@@ -210,6 +210,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, m
     toxic documents what their frequency elsewhere explains. Labels that are null or name no document are unused. If
     the sample lacks toxic or clean documents, every text scores the share of toxic ones.
     """
+    bound_batches(docs.sparkSession)
     costs = letter_costs(count_characters(docs))
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     total = labels.count()
