@@ -71,8 +71,18 @@ def ml_clean(titles: DataFrame) -> DataFrame:
 
 def clean_movies(movies: DataFrame, known: DataFrame) -> DataFrame:
     """``movies`` cleaned for learning; budgets that are missing or zero take the median over ``known``."""
+    return filled_movies(movies, median_budget(known))
+
+
+def median_budget(known: DataFrame) -> DataFrame:
+    """One row with the median ``Budget``, counting missing ones as zero."""
+    return known.select(F.coalesce(F.col("Budget"), F.lit(0.0)).alias("b")).agg(F.median("b").alias("Budget"))
+
+
+def filled_movies(movies: DataFrame, median: DataFrame) -> DataFrame:
+    """``movies`` cleaned for learning, with the one value of ``median`` for budgets that are missing or zero."""
     budget0 = F.coalesce(F.col("Budget"), F.lit(0.0))
-    median = known.select(budget0.alias("b")).agg(F.median("b")).scalar()
+    median = median.scalar()
     budget = F.when(budget0 == 0, median).otherwise(budget0)
     return movies.select(
         "tconst",
@@ -138,32 +148,56 @@ def ml_list_cardinality(titles: DataFrame) -> DataFrame:
 
 def ml_onehot_language(prep: DataFrame) -> DataFrame:
     """One-hot language rows; categories from training rows, unseen languages give no row."""
-    cats = prep.filter(~F.col("is_test")).select("OriginalLanguage").distinct()
-    return prep.join(cats, "OriginalLanguage", "left_semi").select(
+    return onehot_language(prep, known_languages(prep.filter(~F.col("is_test"))))
+
+
+def known_languages(train: DataFrame) -> DataFrame:
+    return train.select("OriginalLanguage").distinct()
+
+
+def onehot_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    return rows.join(languages, "OriginalLanguage", "left_semi").select(
         "tconst", F.concat(F.lit("OriginalLanguage_"), F.col("OriginalLanguage")).alias("feature"),
         F.lit(1.0).alias("value"))
 
 
 def ml_multihot(prep: DataFrame) -> DataFrame:
     """Multi-hot genre and country rows; vocabularies from training rows, unseen elements ignored."""
-    rows = _stack_lists(prep, MULTIHOT_COLUMNS, ["tconst", "is_test"]).filter(F.col("element").isNotNull())
-    vocab = rows.filter(~F.col("is_test")).select("column_name", "element").distinct()
-    return rows.join(vocab, ["column_name", "element"], "left_semi").select(
+    return multihot(prep, list_vocabulary(prep.filter(~F.col("is_test"))))
+
+
+def list_vocabulary(train: DataFrame) -> DataFrame:
+    """(column_name, element) of all genres and countries."""
+    return _stack_lists(train, MULTIHOT_COLUMNS, []).filter(F.col("element").isNotNull()).distinct()
+
+
+def multihot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return _stack_lists(rows, MULTIHOT_COLUMNS, ["tconst"]).join(vocabulary, ["column_name", "element"], "left_semi").select(
         "tconst", F.concat(F.col("column_name"), F.lit("__"), F.col("element")).alias("feature"),
         F.lit(1.0).alias("value")).distinct()
 
 
 def ml_scaled_numeric(prep: DataFrame) -> DataFrame:
     """Standardised numeric features; mean and population deviation from training rows."""
+    return scaled_numeric(prep, scaling_of(prep.filter(~F.col("is_test"))))
+
+
+def _numbers(rows: DataFrame) -> DataFrame:
     stacked = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
                         for c in SCALED_FEATURES])
-    long = prep.select("tconst", "is_test", F.explode(stacked).alias("_f")).select("tconst", "is_test", "_f.*")
-    stats = long.filter(~F.col("is_test")).groupBy("feature").agg(
-        F.avg("x").alias("_mean"), F.stddev_pop("x").alias("_std"))
+    return rows.select("tconst", F.inline(stacked))
+
+
+def scaling_of(train: DataFrame) -> DataFrame:
+    """(feature, _mean, _std) of the numeric features."""
+    return _numbers(train).groupBy("feature").agg(F.avg("x").alias("_mean"), F.stddev_pop("x").alias("_std"))
+
+
+def scaled_numeric(rows: DataFrame, stats: DataFrame) -> DataFrame:
     v = F.when(F.col("x").isNull(), F.lit(None).cast("double")) \
         .when(F.coalesce(F.col("_std"), F.lit(0.0)) == 0, F.lit(0.0)) \
         .otherwise((F.col("x") - F.col("_mean")) / F.col("_std"))
-    return long.join(F.broadcast(stats), "feature", "left").select("tconst", "feature", v.alias("value"))
+    return _numbers(rows).join(F.broadcast(stats), "feature", "left").select("tconst", "feature", v.alias("value"))
 
 
 def people_stats_of(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
 from cinelake.session import join_path
-from cinelake.sources.sinks import output_root, write_version
+from cinelake.sources.sinks import new_version, output_root, write_version
 from cinelake.sources.tables import Sources
 
 
@@ -496,6 +496,16 @@ def ml_mended_features(spark: SparkSession, root: str) -> DataFrame:
     return features.ml_mended_features(_titles(spark, root))
 
 
+def encode_new_movies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save the encoders fitted on well-known movies, load them again, and encode all other movies with them."""
+    from cinelake.ml import features
+    from cinelake.ml.encoders import MovieEncoder, MovieEncoderModel
+    titles = _titles(spark, root)
+    path = join_path(output_root(spark, out), "movie_encoders", new_version())
+    MovieEncoder().fit(features.excerpt(titles)).save(path)
+    return MovieEncoderModel.load(path).transform(titles.filter("Type = 'Movies' AND IMDBVotes < 10000"))
+
+
 # -- learning: models -------------------------------------------------------------------------------------------
 
 def ml_forest(spark: SparkSession, root: str, ratings: str = "title_ratings") -> DataFrame:

@@ -1,10 +1,12 @@
 """Keep the enrichment table current from the landing areas with Structured Streaming.
 
 Both landing tables are read as file streams and merged into one stream of
-answers. Each micro-batch (``foreachBatch``) folds its answers into two small
-state tables - the newest usable resolve answer per title and the newest
-usable details answer per (title, kind) - recomputes the entries of the titles
-it touched from that state, and upserts them into the target table.
+answers. Each micro-batch (``foreachBatch``) adds its answers to two state
+tables - the newest usable resolve answer per title and the newest usable
+details answer per (title, kind) - recomputes the entries of the titles it
+touched from that state, and adds them to the target table. All three are
+``ChangeTable``s: a batch reads the buckets of its titles and writes only what
+it changed.
 
 Versions are ordered by (fetched_at, response_id), never by arrival, so a late
 older answer cannot override a newer one, a details answer that lands before
@@ -13,10 +15,10 @@ repeats are applied once. Hence the final table equals the batch upsert over
 the whole input whatever the micro-batch boundaries.
 
 Durability: Spark's checkpoint records which input files each batch read and
-which batches committed. Every batch writes its state and target as table
-versions named by the batch id and reads the versions of the previous batch,
-so a batch re-run after a crash recomputes the same output, and a restarted
-query resumes after the last committed batch. Nothing is kept in memory
+which batches committed. Every batch names its changes by the batch id and
+reads those of earlier batches only, so a batch re-run after a crash
+recomputes the same output, and a restarted query resumes after the last
+committed batch. Nothing is kept in memory
 between batches and no executor holds state of its own.
 """
 
@@ -25,75 +27,55 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinelake.operators.upsert import latest_per_key
 from cinelake.plans import enrichment as enr
-from cinelake.schemas import DETAIL_RESPONSES, FIND_RESPONSES
+from cinelake.schemas import DETAIL_RESPONSES, ENRICHMENT, FIND_RESPONSES
 from cinelake.session import join_path
+from cinelake.sources.streams import stream_parquet
+from cinelake.streaming.change_table import ChangeTable
 
 ANSWER_COLUMNS = ["source", "response_id", "tconst", "kind", "remote_id", "http_status", "fetched_at", "landed_at",
                   "body"]
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    """A fresh folder for this attempt of batch ``batch_id``; attempts never overwrite each other."""
-    return join_path(root, f"v={batch_id:015d}-{uuid.uuid4().hex[:8]}")
-
-
-def _committed_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest complete version written by a batch before ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    best, best_path = None, None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        bid = int(name[2:].split("-")[0])
-        if bid < batch_id and (best is None or bid > best) \
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            best, best_path = bid, join_path(root, name)
-    return best_path
-
-
 def answers_stream(spark: SparkSession, find_path: str, detail_path: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Both landing areas as one stream of answers with a ``source`` column."""
-    def read(path, schema):
-        r = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        # A landing area is a folder; a single landed file is streamed from its folder by name.
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p):
-            return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-        return r.parquet(path)
-    find = read(find_path, FIND_RESPONSES).select(
+    find = stream_parquet(spark, find_path, FIND_RESPONSES, max_files_per_trigger).select(
         F.lit("find").alias("source"), "response_id", "tconst", F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("bigint").alias("remote_id"), "http_status", "fetched_at", "landed_at", "body")
-    detail = read(detail_path, DETAIL_RESPONSES).select(F.lit("detail").alias("source"), *ANSWER_COLUMNS[1:])
+    detail = stream_parquet(spark, detail_path, DETAIL_RESPONSES, max_files_per_trigger).select(F.lit("detail").alias("source"), *ANSWER_COLUMNS[1:])
     return find.unionByName(detail)
 
 
+def newest() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id")]
+
+
+# An entry of the target; a title that has none is marked, as it may have had one before.
+ENTRY = StructType([*ENRICHMENT.fields]).add("present", "boolean")
+
+
+def _target(spark: SparkSession, out_root: str) -> ChangeTable:
+    return ChangeTable(spark, join_path(out_root, "target"), ENTRY, ["tconst"])
+
+
 class EnrichmentMerger:
     """The ``foreachBatch`` function: fold one micro-batch into state and target tables under ``out_root``."""
 
     def __init__(self, base: DataFrame, out_root: str):
+        spark = base.sparkSession
         self.base = base.select(*enr.ENRICHMENT_COLUMNS)
-        self.out_root = out_root
-        self.find_root = join_path(out_root, "state_find")
-        self.detail_root = join_path(out_root, "state_detail")
-        self.target_root = join_path(out_root, "target")
+        self.finds = ChangeTable(spark, join_path(out_root, "state_find"), FIND_RESPONSES, ["tconst"], newest())
+        self.details = ChangeTable(spark, join_path(out_root, "state_detail"), DETAIL_RESPONSES, ["tconst", "kind"], newest())
+        self.target = _target(spark, out_root)
         self.quarantine_root = join_path(out_root, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         find_new = batch.filter(F.col("source") == "find").select(*FIND_RESPONSES.fieldNames())
         detail_new = batch.filter(F.col("source") == "detail").select(*DETAIL_RESPONSES.fieldNames())
@@ -101,36 +83,16 @@ class EnrichmentMerger:
         quarantine = enr.response_quarantine(find_new, detail_new)
         quarantine.write.mode("errorifexists").parquet(
             join_path(self.quarantine_root, f"batch={batch_id:015d}-{uuid.uuid4().hex[:8]}"))
-
-        prev_find = _committed_before(spark, self.find_root, batch_id)
-        prev_detail = _committed_before(spark, self.detail_root, batch_id)
-        prev_target = _committed_before(spark, self.target_root, batch_id)
-        old_find = spark.read.schema(FIND_RESPONSES).parquet(prev_find) if prev_find else None
-        old_detail = spark.read.schema(DETAIL_RESPONSES).parquet(prev_detail) if prev_detail else None
-        target = spark.read.parquet(prev_target) if prev_target else self.base
-
-        find_all = enr.usable(find_new) if old_find is None else old_find.unionByName(enr.usable(find_new))
-        detail_all = enr.usable(detail_new) if old_detail is None else old_detail.unionByName(enr.usable(detail_new))
-        find_state = latest_per_key(find_all, "tconst", [F.desc("fetched_at"), F.desc("response_id")])
-        detail_state = latest_per_key(detail_all, ["tconst", "kind"], [F.desc("fetched_at"), F.desc("response_id")])
-        find_path = _version_path(self.find_root, batch_id)
-        detail_path = _version_path(self.detail_root, batch_id)
-        find_state.write.mode("errorifexists").parquet(find_path)
-        detail_state.write.mode("errorifexists").parquet(detail_path)
+        self.finds.write(latest_per_key(enr.usable(find_new), "tconst", newest()), batch_id)
+        self.details.write(latest_per_key(enr.usable(detail_new), ["tconst", "kind"], newest()), batch_id)
 
         # Titles this batch touched: their entry is recomputed from the new state.
         touched = batch.select("tconst").distinct()
-        fs = spark.read.schema(FIND_RESPONSES).parquet(find_path) \
-            .join(touched, "tconst", "left_semi")
-        ds = spark.read.schema(DETAIL_RESPONSES).parquet(detail_path) \
-            .join(touched, "tconst", "left_semi")
-        entries = enr.normalise_responses(fs, ds).select(*enr.ENRICHMENT_COLUMNS)
-        # A touched title without an entry falls back to its row in the original table.
-        fallback = self.base.join(touched, "tconst", "left_semi").join(entries.select("tconst"), "tconst",
-                                                                       "left_anti")
-        untouched = target.join(touched, "tconst", "left_anti")
-        new_target = untouched.unionByName(entries).unionByName(fallback)
-        new_target.write.mode("errorifexists").parquet(_version_path(self.target_root, batch_id))
+        near = self.target.buckets_of(touched)
+        finds, details = (table.read(batch_id + 1, near).join(touched, "tconst", "left_semi") for table in (self.finds, self.details))
+        entries = enr.normalise_responses(finds, details).select(*enr.ENRICHMENT_COLUMNS, F.lit(True).alias("present"))
+        # One without an entry falls back to its row in the original table.
+        self.target.write(touched.join(entries, "tconst", "left").withColumn("present", F.coalesce("present", F.lit(False))), batch_id)
         batch.unpersist()
 
 
@@ -174,10 +136,10 @@ def run_enrichment_stream(spark: SparkSession, find_path: str, detail_path: str,
 
 
 def current_target(spark: SparkSession, out_root: str, base: DataFrame) -> DataFrame:
-    """The newest committed target table, or ``base`` when no batch has run yet."""
-    latest = _committed_before(spark, join_path(out_root, "target"), 1 << 62)
-    return spark.read.parquet(latest).select(*enr.ENRICHMENT_COLUMNS) if latest else base.select(
-        *enr.ENRICHMENT_COLUMNS)
+    """``base`` with all entries that the stream has changed so far."""
+    changed = _target(spark, out_root).read(1 << 62)
+    entries = changed.where("present").select(*enr.ENRICHMENT_COLUMNS)
+    return base.select(*enr.ENRICHMENT_COLUMNS).join(entries.select("tconst"), "tconst", "left_anti").unionByName(entries)
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
