@@ -100,13 +100,13 @@ class TableWriter:
         return out
 
 
-def write_titles(src: Sources, w: TableWriter) -> DataFrame:
-    """Write ``titles`` and the movie excerpt; return the written ``titles``.
+def write_titles(src: Sources, w: TableWriter, **options) -> DataFrame:
+    """Write ``titles`` and the movie excerpt; return the written ``titles``. ``options`` are those of ``build_titles``.
 
     The raw-type accounting of the same build (kept, excluded, unmapped rows
     per raw type) is written beside them as ``title_type_audit``.
     """
-    titles = w.write("titles", build_titles(src))
+    titles = w.write("titles", build_titles(src, **options))
     w.write("excerpt", movie_excerpt(titles))
     TableWriter(w.spark, w.out).write("title_type_audit", title_type_audit(src))
     return titles
@@ -142,12 +142,11 @@ def page_leaderboards(spark: SparkSession, root: str, out: str | None = None, n_
                       n_money: int = 20) -> DataFrame:
     """All rankings of the people and finance pages, answered from the written marts alone.
 
-    The marts of a folder of sources are kept under ``out`` by its name and the time of its last change; they are
-    written first if that has not been done since.
+    The marts of a folder of sources are kept under ``out`` by the names, sizes and times of its files; they are
+    written first if that has not been done for this state.
     """
     src = Sources(spark, root)
-    state = f"{root} {src.changed_at()}"
-    kept = join_path(output_root(spark, out), "pages", hashlib.sha1(state.encode()).hexdigest()[:16])
+    kept = join_path(output_root(spark, out), "pages", hashlib.sha1(src.state().encode()).hexdigest()[:16])
     if any(latest_version(spark, join_path(kept, DEFAULT_FOLDER, mart)) is None for mart, _ in PAGE_RANKINGS.values()):
         build_marts(spark, root, kept)
     stats, money = (read_latest(spark, join_path(kept, DEFAULT_FOLDER, mart)) for mart, _ in PAGE_RANKINGS.values())

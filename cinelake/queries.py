@@ -32,9 +32,10 @@ def _titles(spark: SparkSession, root: str, **kw) -> DataFrame:
 # -- titles -----------------------------------------------------------------------------------------------------
 
 def build_titles(spark: SparkSession, root: str, min_votes: int = 100,
-                 link_prefix: str = titles_plan.DEFAULT_LINK_PREFIX) -> DataFrame:
-    """The canonical wide table (lazy; ``plans.jobs.write_titles`` writes it with the excerpt)."""
-    return _titles(spark, root, min_votes=min_votes, link_prefix=link_prefix)
+                 link_prefix: str = titles_plan.DEFAULT_LINK_PREFIX, out: str | None = None) -> DataFrame:
+    """Write the canonical wide table and the movie excerpt under ``out``; return the written table."""
+    writer = jobs.TableWriter(spark, out)
+    return jobs.write_titles(Sources(spark, root), writer, min_votes=min_votes, link_prefix=link_prefix)
 
 
 def people_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -385,10 +386,9 @@ def request_manifest(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.request_manifest(Sources(spark, root).find_responses)
 
 
-def enrichment_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The upserted enrichment table (lazy; ``plans.jobs.upsert_enrichment`` writes it as a new version)."""
-    src = Sources(spark, root)
-    return enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses)
+def enrichment_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the enrichment table with all landed answers applied, as a new version under ``out``, and return it."""
+    return jobs.upsert_enrichment(Sources(spark, root), jobs.TableWriter(spark, out))
 
 
 def enrichment_resume(spark: SparkSession, root: str, out: str | None = None, min_votes: int = 100) -> DataFrame:

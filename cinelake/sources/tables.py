@@ -46,12 +46,18 @@ class Sources:
                 return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"source table {name!r} not found at {path}") from exc
 
-    def changed_at(self) -> int:
-        """When a source table under ``root`` was last changed, in milliseconds."""
+    def state(self) -> str:
+        """A text that changes whenever a file of a source table does: by name, size or time of change."""
         files = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        folder = files.Path(self.root)
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return max((status.getModificationTime() for status in fs.listStatus(folder)), default=0)
+        found = []
+        for name in SOURCE_SCHEMAS:
+            path = files.Path(join_path(self.root, f"{name}.parquet"))
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            listed = fs.listFiles(path, True) if fs.exists(path) else None
+            while listed is not None and listed.hasNext():
+                status = listed.next()
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        return "\n".join(sorted(found))
 
     def with_ratings(self, name: str) -> "Sources":
         """The same sources with ratings and votes taken from the table ``name``."""
