@@ -62,7 +62,7 @@ def bound_batches(spark: SparkSession) -> None:
 
     A batch of long texts is held several times over, by the executor and by its Python worker.
     """
-    if not spark.conf.get(BATCH_BYTES, ""):
+    if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, "8m")
 
 
