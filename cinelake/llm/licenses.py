@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Known sentences of licences and of notices that name one, by identifier.
 SENTENCES: dict[str, list[str]] = {
-    "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"],
+    "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "This software is licensed under the MIT License"],
     "mit-grant": [
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions'
     ],
@@ -68,9 +68,12 @@ SENTENCE_END = r"[.!?;:]\n+|,?\n\n|[.!?;:] |[.!?;:,]$|,[ \n](?=you may not)"
 # Where that gives no known sentence, lines are looked up too; one that goes on in lower case is part of the one before.
 LINE_END = r",?\n(?![a-z(])"
 
+# A sentence that names the licensor counts from behind the name, which may also end a sentence ("Example Inc. nor ...").
+NAMED = "^neither the name of .* (?=nor the names of )"
+
 
 def normalise(sentence: str) -> str:
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(NAMED, "", re.sub("[^a-z0-9]+", " ", sentence.lower()).strip())
 
 
 def known_sentences(sentences: dict[str, list[str]]) -> dict[str, str]:
@@ -94,7 +97,8 @@ def scan_licenses(
     none = F.array().cast("array<string>")
 
     def identifier(sentence: F.Column) -> F.Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
+        words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+        return F.try_element_at(known, F.regexp_replace(words, NAMED, ""))
 
     def identifiers(part: F.Column) -> F.Column:
         whole = identifier(part)

@@ -130,3 +130,13 @@ def test_one_word_apart():
         near = a == b or (len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1)
         near |= any(a[:i] + a[i + 1 :] == b for i in range(len(a))) or any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
         assert line_dedup.within_one_word(" ".join(a), " ".join(b)) == near
+
+
+def test_bsd_texts_with_any_licensor_have_three_clauses(spark):
+    # made-up licensors, one of which ends in a full stop
+    clauses = [licenses.SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")]
+    for name in ("Example LLC", "Example Inc.", "the University of Nowhere,\nits regents", "the copyright holder"):
+        text = ".\n\n".join(clauses).replace("the copyright holder", name) + "."
+        docs = spark.createDataFrame([(text,)], "text string")
+        assert licenses.scan_licenses(docs).first().licenses == ["BSD-3-Clause"], name
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
