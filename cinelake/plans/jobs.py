@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.ranking import top_per_group
-from cinelake.plans import enrichment, finances, genres, graph, people, ratings
+from cinelake.plans import checks, enrichment, finances, genres, graph, people, ratings
 from cinelake.plans.titles import build_titles, movie_excerpt, title_type_audit
 from cinelake.schemas import ENRICHMENT, SOURCE_SCHEMAS
 from cinelake.session import join_path
 from cinelake.sources.dumps import read_dump, write_dump
+from cinelake.sources.exchange import read_exchange, write_exchange
 from cinelake.sources.sinks import latest_version, new_version, output_root, read_latest, write_version
 from cinelake.sources.tables import Sources
 
@@ -189,6 +190,19 @@ def load_dumps(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return rows.select(*order)
 
 
+def exchange_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write ``titles`` as flat text files and load them again; the result is read from these files only."""
+    path = join_path(output_root(spark, out), "exchange", new_version())
+    titles = build_titles(Sources(spark, root))
+    write_exchange(titles, path)
+    return read_exchange(spark, path, titles.schema)
+
+
+def source_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all source values that the build cannot use as a quarantine table; return the written table."""
+    return TableWriter(spark, out).write("source_quarantine", checks.source_quarantine(Sources(spark, root)))
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the network's node, edge and drawing-attribute tables; report rows per table."""
     src = Sources(spark, root)

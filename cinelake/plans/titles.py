@@ -27,6 +27,16 @@ from cinelake.sources.tables import Sources
 
 # Prefix of the public title page; the link column is this text followed by tconst.
 DEFAULT_LINK_PREFIX = "https://www.imdb.com/title/"
+EMPTY_LIST = "CAST(array() AS array<string>)"
+# The columns of ``titles`` that come from the enrichment table, each with its expression.
+ENRICHED = {
+    "OriginalLanguage": "originalLanguage",
+    "OriginCountry": f"coalesce(originCountry, {EMPTY_LIST})",
+    "Budget": "CAST(Budget AS DOUBLE)",
+    "Revenue": "CAST(Revenue AS DOUBLE)",
+    "TMDBRating": "CAST(TMDBRating AS DOUBLE)",
+    "TMDBVotes": "CAST(TMDBVotes AS BIGINT)",
+}
 
 
 def display_type_sql(name: str) -> str:
@@ -105,18 +115,12 @@ def build_titles(src: Sources, min_votes: int = 100, link_prefix: str = DEFAULT_
         .join(people, "tconst", "left")
         .join(enrich, "tconst", "left")
     )
-    empty = "CAST(array() AS array<string>)"
     out = {
         "Link": f"concat({sql_string(link_prefix)}, tconst)",
-        "OriginalLanguage": "originalLanguage",
-        "OriginCountry": f"coalesce(originCountry, {empty})",
-        "Budget": "CAST(Budget AS DOUBLE)",
-        "Revenue": "CAST(Revenue AS DOUBLE)",
+        **ENRICHED,
         "IMDBRating": "CAST(IMDBRating AS DOUBLE)",
         "IMDBVotes": "CAST(IMDBVotes AS BIGINT)",
-        "TMDBRating": "CAST(TMDBRating AS DOUBLE)",
-        "TMDBVotes": "CAST(TMDBVotes AS BIGINT)",
-        **{role: f"coalesce({role}, {empty})" for role in ROLES},
+        **{role: f"coalesce({role}, {EMPTY_LIST})" for role in ROLES},
     }
     return joined.selectExpr(*[f"{out.get(name, name)} AS {name}" for name, _ in TITLES_COLUMNS])
 

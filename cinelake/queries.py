@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import basics, collaboration, enrichment, finances, graph, jobs, network, people, ratings
+from cinelake.plans import basics, checks, collaboration, enrichment, finances, graph, jobs, network, people, ratings
 from cinelake.plans import genres as genre_plan
 from cinelake.plans import titles as titles_plan
 from cinelake.schemas import DISPLAY_TYPES
@@ -429,6 +429,21 @@ def page_leaderboards(spark: SparkSession, root: str, out: str | None = None, n_
     return jobs.page_leaderboards(spark, root, out, n_people, n_money)
 
 
+def exchange_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hand the wide table over as flat text files under ``out``, and return what loading them gives."""
+    return jobs.exchange_catalogue(spark, root, out)
+
+
+def source_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Source values that the build would drop or blank out, written under ``out`` as a table."""
+    return jobs.source_quarantine(spark, root, out)
+
+
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that would gain, lose or revise data if the landed answers were published."""
+    return checks.refresh_changes(Sources(spark, root))
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the network tables under ``out``; rows per table."""
     return jobs.build_collaboration_graph(spark, root, out)
@@ -529,6 +544,12 @@ def predict_movie_ratings(spark: SparkSession, root: str, ratings: str = "panel_
     return models.predict_movie_ratings(titles_plan.build_titles(src.replace(title_ratings=rated), min_votes=0))
 
 
+def surprising_movies(spark: SparkSession, root: str, ratings: str = "panel_ratings") -> DataFrame:
+    """Well-known movies by how much better they are rated than a model of the other movies expects."""
+    from cinelake.ml import models
+    return models.surprising_movies(titles_plan.build_titles(Sources(spark, root).with_ratings(ratings)))
+
+
 def ml_importance(spark: SparkSession, root: str) -> DataFrame:
     from cinelake.ml import models
     return models.ml_importance(_titles(spark, root))
