@@ -411,6 +411,17 @@ def enrichment_stream_upsert(spark: SparkSession, root: str, out: str | None = N
     return run_enrichment_stream(spark, find_path, detail_path, src.enrichment, out_root)
 
 
+def stream_refresh_titles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Update the published titles and money tables from the landing tables under ``root``, as streams; return the titles."""
+    from cinelake.streaming.enrichment_stream import stream_key
+    from cinelake.streaming.title_stream import run_title_stream
+
+    src = Sources(spark, root)
+    landed = [join_path(root, f"{name}.parquet") for name in ("find_responses", "detail_responses")]
+    others = src.state(["title_ratings", "title_basics", "title_principals", "name_basics", "enrichment"])
+    return run_title_stream(src, *landed, join_path(output_root(spark, out), "title_stream", stream_key(*landed, others)))
+
+
 # -- jobs -------------------------------------------------------------------------------------------------------
 
 def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ Parquet reader, and a changed dump fails loudly instead of drifting.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -46,11 +47,11 @@ class Sources:
                 return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"source table {name!r} not found at {path}") from exc
 
-    def state(self) -> str:
-        """A text that changes whenever a file of a source table does: by name, size or time of change."""
+    def state(self, tables: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> str:
+        """A text that changes whenever a file of the source ``tables`` does: by name, size or time of change."""
         files = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         found = []
-        for name in SOURCE_SCHEMAS:
+        for name in tables:
             path = files.Path(join_path(self.root, f"{name}.parquet"))
             fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
             listed = fs.listFiles(path, True) if fs.exists(path) else None

@@ -110,12 +110,13 @@ def stream_key(*parts: str) -> str:
 
 
 def run_enrichment_stream(spark: SparkSession, find_path: str, detail_path: str, base: DataFrame, out_root: str,
-                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                          merger: EnrichmentMerger | None = None) -> DataFrame:
     """Process every answer available now, then return the target table.
 
     ``checkpoint`` holds the progress, by default beside the tables under ``out_root``, so that neither is lost
     without the other. A rerun resumes after the last committed batch; with a checkpoint that does not belong to the
-    tables it raises a ValueError.
+    tables it raises a ValueError. ``merger`` may do more with each batch than keep the enrichment table.
     """
     checkpoint = checkpoint or join_path(out_root, "progress")
     done = _last_batch(spark, join_path(checkpoint, "commits"), "")
@@ -123,7 +124,7 @@ def run_enrichment_stream(spark: SparkSession, find_path: str, detail_path: str,
     # A run that was cut off may have written one batch that it did not commit.
     if not done <= written <= done + 1:
         raise ValueError(f"{checkpoint} ends with batch {done}, but the tables under {out_root} with batch {written}")
-    merger = EnrichmentMerger(base, out_root)
+    merger = merger or EnrichmentMerger(base, out_root)
     query = (
         answers_stream(spark, find_path, detail_path, max_files_per_trigger)
         .writeStream.foreachBatch(merger)

@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinelake.plans import enrichment
+from cinelake.plans.titles import build_titles
+from cinelake.sources.sinks import read_latest
 from cinelake.sources.tables import Sources
 from cinelake.streaming.enrichment_stream import current_target, quarantined, run_enrichment_stream
+from cinelake.streaming.title_stream import MONEY_TABLES, run_title_stream
 
 
 def _land_in_chunks(spark, df, folder, n_chunks, first, last):
@@ -62,3 +65,17 @@ def test_stream_query_entry(spark, small_root):
     src = Sources(spark, small_root)
     got = queries.enrichment_stream_upsert(spark, small_root, out=tempfile.mkdtemp(prefix="stream-q-"))
     assert _same(got, enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses))
+
+
+def test_title_stream_equals_a_new_build_after_a_restart(spark, small_root, tmp_path):
+    src = Sources(spark, small_root)
+    folders = [f"{tmp_path}/find", f"{tmp_path}/detail"]
+    for first, last in ((0, 2), (2, 4)):
+        for folder, landed in zip(folders, (src.find_responses, src.detail_responses), strict=True):
+            _land_in_chunks(spark, landed, folder, 4, first, last)
+        got = run_title_stream(src, *folders, f"{tmp_path}/out", max_files_per_trigger=1 + first)
+    want = build_titles(src.replace(enrichment=enrichment.enrichment_upsert(src.enrichment, src.find_responses, src.detail_responses)))
+    assert _same(got, want)
+    for name, derive in MONEY_TABLES.items():
+        assert _same(read_latest(spark, f"{tmp_path}/out/{name}"), derive(got))
+    assert _same(run_title_stream(src, *folders, f"{tmp_path}/out"), want)
