@@ -35,6 +35,26 @@ def test_schedule_stays_within_one_block():
     assert list(ended["a"]) == [0, 1, 2] and ended["b"][2] > 1e9
 
 
+def test_stretches_keep_every_source_within_two_pieces(spark):
+    for weights, pieces, length in (
+        ([5.0, 3.0, 1.5, 0.001], [4000, 3000, 500, 3], 100), ([(i + 1) ** 0.5 for i in range(20)], [300 + 7 * i for i in range(20)], 64),
+        ([1.0], [10], 3), ([1e-9, 1.0, 1e-9], [5, 1, 5], 4), ([0.3, 0.7], [1, 1], 1000),
+    ):
+        rows = mixing.piece_steps(spark, weights, pieces, length).orderBy("mix_step").collect()
+        assert [r.mix_step for r in rows] == list(range(sum(pieces)))
+        got, due = np.zeros(len(pieces)), np.zeros(len(pieces))
+        for row in rows:
+            assert row.mix_piece == got[row.mix_number]
+            got[row.mix_number] += 1
+            step = 1.0  # shared by weight among the sources that go on, as far as they reach
+            while step > 1e-9:
+                share = np.where(due < np.array(pieces) - 1e-9, weights, 0)
+                part = min(step, min((p - d) * share.sum() / s for p, d, s in zip(pieces, due, share) if s))
+                due += part * share / share.sum()
+                step -= part
+            assert np.abs(got - due).max() < 2
+
+
 def test_mixing_keeps_every_document_and_the_weights(spark):
     rows = [(i, "a" if i % 3 else "b", "x" * (50 + i % 7)) for i in range(900)] + [(900, None, None), (901, "a", "y" * 5000), (1, "a", "x" * 51)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
