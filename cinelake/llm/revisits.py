@@ -66,7 +66,10 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     originals = rows.where(full).select(
         F.col("capture_id").alias("refers_to"), F.col("headers").alias("old_headers"), F.col("body").alias("old_body")
     ).dropDuplicates(["refers_to"])
-    joined = rows.where("status = 304").drop("body").join(before, "capture_id", "left").join(originals, "refers_to", "left")
+    # Revisits that refer to nothing share a null key; a second key deals them out.
+    share = F.when(F.col("refers_to").isNull(), F.pmod(F.xxhash64("capture_id", "page", "fetched_at"), F.lit(65_536))).otherwise(0)
+    asking = rows.where("status = 304").drop("body").join(before, "capture_id", "left").withColumn("share", share.cast("int"))
+    joined = asking.join(originals.withColumn("share", F.lit(0)), ["refers_to", "share"], "left")
     differ = " OR ".join(f"coalesce(headers['{name}'] <> old_headers['{name}'], false)" for name in ("etag", "last-modified"))
     names = ", ".join(f"'{name}'" for name in UPDATED_HEADERS)
     merged = F.expr(
