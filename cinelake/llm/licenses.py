@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 # Known sentences of licences and of notices that name one, by identifier.
 SENTENCES: dict[str, list[str]] = {
-    "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "This software is licensed under the MIT License"],
+    "mit-name": ["MIT License", "The MIT License", "The MIT License (MIT)", "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "This software is licensed under the MIT License"],
     "mit-grant": [
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions'
     ],
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
-    "apache2-name": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")', "Released under the Apache License 2.0"],
+    "apache2-name": ["Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")', "Released under the Apache License 2.0"],
     "apache2-comply": ["you may not use this file except in compliance with the License"],
-    "gpl3-name": ["This work is licensed under the GNU General Public License, version 3", "Released under the GNU General Public License v3"],
-    "gpl2-name": ["This work is licensed under the GNU General Public License, version 2", "Released under the GNU General Public License v2"],
+    "gpl3-name": ["GNU General Public License Version 3, 29 June 2007", "This work is licensed under the GNU General Public License, version 3", "Released under the GNU General Public License v3"],
+    "gpl2-name": ["GNU General Public License Version 2, June 1991", "This work is licensed under the GNU General Public License, version 2", "Released under the GNU General Public License v2"],
     "gpl-redistribute": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
     "gpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "lgpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
@@ -29,7 +29,7 @@ SENTENCES: dict[str, list[str]] = {
     "later-than-2.1": ["either version 2.1 of the License, or (at your option) any later version"],
     "lgpl3-redistribute": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
     "agpl3-redistribute": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
-    "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -61,8 +61,13 @@ RULES: list[tuple[str, str]] = [
 ]
 # Every known sentence has one of these, so texts without any need no closer look.
 TELLTALE = "(?i)licen[cs]|permi|copyright|redistribut|rights reserved"
+# How a line "SPDX-License-Identifier: ..." reads once it stands apart.
+SPDX = "SPDX licence"
 # White space and comment marks are first reduced, so that long runs of them take no longer to match.
-REDUCED = [(r"[^\S\n]+", " "), (r"(?m)^ ?[/*#;%-]+", ""), (r" ?\n ?", "\n"), (r"\n\n+", "\n\n")]
+REDUCED = [
+    (r"[^\S\n]+", " "), (r"(?m)^ ?[/*#;%-]+", ""), (r" ?\n ?", "\n"),
+    (r"(?i)spdx-license-identifier: ?([^\n]*)", f"\n\n{SPDX} $1\n\n"), (r"\n\n+", "\n\n"),
+]
 # Sentences end at their mark or an empty line, and may be wrapped at any word.
 SENTENCE_END = r"[.!?;:]\n+|,?\n\n|[.!?;:] |[.!?;:,]$|,[ \n](?=you may not)"
 # Where that gives no known sentence, lines are looked up too; one that goes on in lower case is part of the one before.
@@ -90,9 +95,11 @@ def scan_licenses(
 
     Sentences match whatever their letter case, punctuation and line breaks. Texts without a licence, null and empty
     ones included, have two empty lists; a repeated statement is listed each time in ``sentences`` and once in
-    ``licenses``. Every row and column stays, except columns that already have these two names.
+    ``licenses``. A line "SPDX-License-Identifier" states the licence that it names, if it names one of ``rules`` only.
+    Every row and column stays, except columns that already have these two names.
     """
     docs = docs.drop("sentences", "licenses")
+    sentences = sentences | {f"spdx-{name}": [f"{SPDX} {name}", f"{SPDX} {name}-only"] for name, _ in rules}
     known = F.create_map(*[F.lit(x) for pair in known_sentences(sentences).items() for x in pair])
     none = F.array().cast("array<string>")
 
@@ -112,5 +119,5 @@ def scan_licenses(
         "sentences", F.when(F.col("text").rlike(TELLTALE), F.array_compact(F.flatten(F.transform(parts, identifiers)))).otherwise(none)
     )
     order = F.array_join("sentences", " ")
-    stated = [F.when(order.rlike(rf"(?<![\w.-])(?:{rule})(?![\w.-])"), F.lit(name)) for name, rule in rules]
+    stated = [F.when(order.rlike(rf"(?<![\w.-])(?:spdx-{re.escape(name)}|{rule})(?![\w.-])"), F.lit(name)) for name, rule in rules]
     return found.withColumn("licenses", F.when(F.size("sentences") > 0, F.array_compact(F.array(*stated))).otherwise(none))

@@ -140,3 +140,17 @@ def test_bsd_texts_with_any_licensor_have_three_clauses(spark):
         docs = spark.createDataFrame([(text,)], "text string")
         assert licenses.scan_licenses(docs).first().licenses == ["BSD-3-Clause"], name
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_licences_by_identifier_and_heading(spark):
+    texts = {f"#!/bin/sh\n# SPDX-License-Identifier: {name}\n# does this and that\necho": [name] for name, _ in licenses.RULES}
+    texts |= {
+        "/* spdx-license-identifier: GPL-2.0-only */ int x;": [], "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;": ["GPL-2.0"],
+        "SPDX-License-Identifier: LicenseRef-Own": [], "This project is licensed under the MIT license.": ["MIT"],
+        "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": ["MPL-2.0"],
+        "MIT License\n\nCopyright (c) 2020 Someone": ["MIT"],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licenses for r in licenses.scan_licenses(docs).collect()} == texts
