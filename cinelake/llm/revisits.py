@@ -64,12 +64,13 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
         .dropDuplicates(["capture_id"])
     )
     originals = rows.where(full).select(
-        F.col("capture_id").alias("refers_to"), F.col("headers").alias("old_headers"), F.col("body").alias("old_body")
-    ).dropDuplicates(["refers_to"])
+        F.col("capture_id").alias("refers_to"), F.col("headers").alias("old_headers"), F.col("body").alias("old_body"),
+        F.xxhash64("capture_id").alias("share"),
+    ).dropDuplicates(["refers_to", "share"])
     # Revisits that refer to nothing share a null key; a second key, a hash of what else they have, deals them out.
     own = F.when(F.col("refers_to").isNull(), F.xxhash64("capture_id", "page", "fetched_at")).otherwise(F.xxhash64("refers_to"))
     asking = rows.where("status = 304").drop("body").join(before, "capture_id", "left").withColumn("share", own)
-    joined = asking.join(originals.withColumn("share", F.xxhash64("refers_to")), ["refers_to", "share"], "left")
+    joined = asking.join(originals, ["refers_to", "share"], "left")
     differ = " OR ".join(f"coalesce(headers['{name}'] <> old_headers['{name}'], false)" for name in ("etag", "last-modified"))
     names = ", ".join(f"'{name}'" for name in UPDATED_HEADERS)
     merged = F.expr(
