@@ -20,6 +20,8 @@ from cinelake.llm.common import map_columns
 LEAF_SIZE = 64
 # Children's radii are at most this share of their parent's.
 SHRINK = 0.7
+# So many queries are compared with so many vectors at once.
+PIECE = 512, 2_048
 
 
 @dataclass
@@ -74,7 +76,8 @@ def best_matches(
     kind = float if exact else object
     queries, query_ids = queries[query_order].astype(kind), query_ids[query_order]
     data, ids = data[data_order].astype(kind), ids[data_order]
-    scores = np.full((len(queries), k), -np.inf if exact else -(2**200), kind)
+    none = -np.inf if exact else -(2**200)
+    scores = np.full((len(queries), k), none, kind)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def bound(q: Node, d: Node) -> float:
@@ -83,14 +86,27 @@ def best_matches(
         return most + 1e-9 * abs(most) + 1e-6
 
     def compare(q: Node, d: Node) -> None:
-        own = slice(q.start, q.end)
-        products = queries[own] @ data[d.start : d.end].T
-        products[query_ids[own, None] == ids[None, d.start : d.end]] = scores.dtype.type(-np.inf) if exact else -(2**200)
-        together = np.concatenate([scores[own], products], axis=1)
-        names = np.concatenate([found[own], np.broadcast_to(ids[d.start : d.end], products.shape)], axis=1)
-        best = np.lexsort((names, -together), axis=1)[:, :k]
-        scores[own] = np.take_along_axis(together, best, 1)
-        found[own] = np.take_along_axis(names, best, 1)
+        """Nodes can be as large as the whole input, so their products are made for a piece of each at a time."""
+        for start in range(q.start, q.end, PIECE[0]):
+            for at in range(d.start, d.end, PIECE[1]):
+                keep_best(slice(start, min(start + PIECE[0], q.end)), slice(at, min(at + PIECE[1], d.end)))
+
+    def keep_best(own: slice, some: slice) -> None:
+        products = queries[own] @ data[some].T
+        products[query_ids[own, None] == ids[None, some]] = none
+        bar = scores[own, -1]
+        if products.shape[1] > k:
+            bar = np.maximum(bar, np.partition(products, -k, axis=1)[:, -k])
+        row, column = np.nonzero(products >= bar[:, None])
+        if not len(row):
+            return
+        every = np.arange(len(products))
+        rows = np.concatenate([np.repeat(every, k), row])
+        values = np.concatenate([scores[own].ravel(), products[row, column]])
+        names = np.concatenate([found[own].ravel(), ids[some][column]])
+        order = np.lexsort((names, -values, rows))
+        best = order[np.searchsorted(rows[order], every)[:, None] + np.arange(k)]
+        scores[own], found[own] = values[best], names[best]
 
     waiting = [(bound(query_root, data_root), query_root, data_root)]
     while waiting:

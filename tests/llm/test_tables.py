@@ -1,6 +1,7 @@
 """URL rules, mixing, token files, revisits and vector search on small made-up rows."""
 
 import os
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -118,3 +119,18 @@ def test_vector_search(spark):
     huge = spark.createDataFrame([(0, [1e10, 3.0]), (1, [1e7, 1.0]), (2, [1e7, 1.0])], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in vector_search.top_matches(huge, "vec_id = 0", scale=1).orderBy("rank").collect()] == [1, 2]
     assert vector_search.top_matches(vectors.limit(0), "vec_id = 0").count() == 0
+
+
+def test_memory_of_a_vector_search_is_far_below_one_number_per_pair():
+    rng = np.random.default_rng(7)
+    queries, data = rng.integers(-256, 256, (2_000, 16)), rng.integers(-256, 256, (10_000, 16))
+    tracemalloc.start()
+    query_ids, ids, scores = vector_search.best_matches(np.arange(2_000), queries, np.arange(10_000), data, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6 < 8 * len(queries) * len(data)
+    products = queries[:50] @ data.T
+    for query in range(50):
+        products[query, query] = -(2**40)
+        best = np.lexsort((np.arange(10_000), -products[query]))[:3]
+        assert sorted(zip(-scores[query_ids == query], ids[query_ids == query])) == [(-products[query, i], i) for i in best]
