@@ -1,7 +1,10 @@
 """The canonical titles table and its building blocks against the check SQL."""
 
+import pytest
+
 from cinelake import queries
 from cinelake.plans import titles
+from cinelake.sources.tables import Sources
 from tests.oracle import assert_same
 
 
@@ -29,3 +32,11 @@ def test_column_profile(spark, root, oracle):
 def test_build_titles_odd(spark, odd_root):
     from tests.oracle import Oracle
     assert_same(queries.build_titles(spark, odd_root), Oracle(odd_root), titles.TITLES_SQL, wrap_titles=False)
+
+
+@pytest.mark.parametrize("limits", [(10000, None), (100, 10000)])
+def test_stored_movies_are_those_of_the_wide_table(spark, root, limits):
+    src, (least, below) = Sources(spark, root), limits
+    every = titles.build_titles(src).filter(f"Type = 'Movies' AND IMDBVotes >= {least} AND IMDBVotes < {below or 1 << 40}")
+    found = [sorted(map(repr, rows.collect())) for rows in (titles.stored_movies(src, least, below), every)]
+    assert found[0] == found[1] and len(found[0]) > 0
