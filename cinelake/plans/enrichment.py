@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinelake.operators.upsert import keyed_upsert, latest_per_key
 from cinelake.schemas import DETAIL_BODY, FIND_BODY
@@ -46,23 +47,32 @@ def unusable_reason(status: Column, body: Column) -> Column:
     )
 
 
-def usable(responses: DataFrame) -> DataFrame:
-    """Distinct answers that can be used: repeats of a response_id count once."""
-    return responses.dropDuplicates(["response_id"]).filter(
-        unusable_reason(F.col("http_status"), F.col("body")).isNull())
-
-
 def response_quarantine(find: DataFrame, detail: DataFrame) -> DataFrame:
     """Every landed answer that cannot be used, once per (source, response_id), with the reason."""
     parts = []
     for source, df in (("find", find), ("detail", detail)):
-        parts.append(df.dropDuplicates(["response_id"]).select(
+        parts.append(df.select(
             F.lit(source).alias("source"), "response_id", "tconst", "http_status",
             unusable_reason(F.col("http_status"), F.col("body")).alias("reason"),
-        ).filter(F.col("reason").isNotNull()))
+        ).dropDuplicates(["response_id"]).filter(F.col("reason").isNotNull()))
     return parts[0].unionByName(parts[1])
 
 
+def _parsed(responses: DataFrame, body: StructType) -> DataFrame:
+    """Distinct answers that can be used, their bodies parsed into ``j``: repeats of a response_id count once.
+
+    Bodies are parsed first, as whole ones are large to shuffle.
+    """
+    reason = unusable_reason(F.col("http_status"), F.col("body"))
+    parsed = responses.withColumns({"j": F.from_json("body", body), "reason": reason}).drop("body")
+    return parsed.dropDuplicates(["response_id"]).filter(F.col("reason").isNull())
+
+
+def slimmed(responses: DataFrame, body: StructType) -> DataFrame:
+    """The usable answers, their bodies cut down to the fields of ``body``."""
+    return _parsed(responses, body).withColumn("body", F.coalesce(F.to_json("j"), F.lit("{}"))).select(responses.columns)
+
+
 def latest_find(find: DataFrame) -> DataFrame:
     """The newest usable resolve answer per title, parsed: tconst, http_status, kind, result.
 
@@ -70,9 +80,7 @@ def latest_find(find: DataFrame) -> DataFrame:
     non-200 status or no result at all); ``result`` is the first entry of that
     kind's list.
     """
-    newest = latest_per_key(usable(find), "tconst", _newest_first())
-    j = F.from_json(F.col("body"), FIND_BODY)
-    parsed = newest.select("tconst", "http_status", "fetched_at", "response_id", j.alias("j"))
+    parsed = latest_per_key(_parsed(find, FIND_BODY), "tconst", _newest_first())
     movie, tv, ep = (F.coalesce(F.size(F.col(f"j.{k}")), F.lit(-1)) > 0
                      for k in ("movie_results", "tv_results", "tv_episode_results"))
     ok = F.col("http_status") == F.lit(200)
@@ -93,9 +101,8 @@ def latest_find(find: DataFrame) -> DataFrame:
 
 def latest_detail(detail: DataFrame) -> DataFrame:
     """The newest usable details answer per (title, kind), parsed into the enrichment fields."""
-    newest = latest_per_key(usable(detail), ["tconst", "kind"], _newest_first())
-    j = F.from_json(F.col("body"), DETAIL_BODY)
-    return newest.select("tconst", "kind", "http_status", "fetched_at", "response_id", j.alias("d"))
+    newest = latest_per_key(_parsed(detail, DETAIL_BODY), ["tconst", "kind"], _newest_first())
+    return newest.select("tconst", "kind", "http_status", "fetched_at", "response_id", F.col("j").alias("d"))
 
 
 def entries_from(find_latest: DataFrame, detail_latest: DataFrame) -> DataFrame:

@@ -64,10 +64,12 @@ class ChangeTable:
             rows = self.spark.createDataFrame([], schema)
         if buckets is not None:
             rows = rows.where(F.col("bucket").isin(list(buckets)))
+        if len(versions) == 1:
+            return rows.select(self.schema.fieldNames())
         return latest_per_key(rows, self.keys, self.order).select(self.schema.fieldNames())
 
     def write(self, changes: DataFrame, batch: int) -> None:
-        """Add the rows that ``batch`` changed, one per key."""
+        """Add the rows that ``batch`` changed; of each key the first by ``order`` counts."""
         self._add(changes, batch, "")
         if sum(not name.endswith(FULL) for name in self._versions(batch + 1)) >= self.full_after:
             self._add(self.read(batch + 1), batch, f"-{FULL}")
@@ -75,4 +77,5 @@ class ChangeTable:
     def _add(self, rows: DataFrame, batch: int, kind: str) -> None:
         # Rows of a bucket meet in one task, so a version has one file for each bucket it touches.
         laid = rows.select(*self.schema.fieldNames(), self.bucket()).repartition("bucket")
+        laid = latest_per_key(laid, ["bucket", *self.keys], self.order[:-1] or [F.col("bucket")])
         laid.write.partitionBy("bucket").parquet(join_path(self.root, f"v={batch:015d}-{uuid.uuid4().hex[:8]}{kind}"))

@@ -31,9 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinelake.operators.upsert import latest_per_key
 from cinelake.plans import enrichment as enr
-from cinelake.schemas import DETAIL_RESPONSES, ENRICHMENT, FIND_RESPONSES
+from cinelake.schemas import DETAIL_BODY, DETAIL_RESPONSES, ENRICHMENT, FIND_BODY, FIND_RESPONSES
 from cinelake.session import join_path
 from cinelake.sources.streams import stream_parquet
 from cinelake.streaming.change_table import ChangeTable
@@ -83,8 +82,8 @@ class EnrichmentMerger:
         quarantine = enr.response_quarantine(find_new, detail_new)
         quarantine.write.mode("errorifexists").parquet(
             join_path(self.quarantine_root, f"batch={batch_id:015d}-{uuid.uuid4().hex[:8]}"))
-        self.finds.write(latest_per_key(enr.usable(find_new), "tconst", newest()), batch_id)
-        self.details.write(latest_per_key(enr.usable(detail_new), ["tconst", "kind"], newest()), batch_id)
+        self.finds.write(enr.slimmed(find_new, FIND_BODY), batch_id)
+        self.details.write(enr.slimmed(detail_new, DETAIL_BODY), batch_id)
 
         # Titles this batch touched: their entry is recomputed from the new state.
         touched = batch.select("tconst").distinct()

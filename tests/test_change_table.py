@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.streaming.change_table import ChangeTable
@@ -37,3 +38,10 @@ def test_a_batch_writes_what_it_changes_only(spark, tmp_path):
     last = max(os.listdir(tmp_path / "t"))
     assert spark.read.parquet(str(tmp_path / "t" / last)).count() == 1
     assert table.read(2).where("n = 2").count() == 1 and table.read(2).count() == 1000
+
+
+def test_a_version_holds_each_key_once(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], [F.desc("n")])
+    table.write(spark.createDataFrame([("a", 1), ("a", 3), ("a", 2), (None, 4), (None, 5)], SCHEMA), 0)
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+    assert {tuple(row) for row in table.read(1).collect()} == {("a", 3), (None, 5)}

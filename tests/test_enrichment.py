@@ -4,6 +4,8 @@ import pytest
 
 from cinelake import queries
 from cinelake.plans import enrichment
+from cinelake.schemas import DETAIL_BODY, FIND_BODY
+from cinelake.sources.tables import Sources
 from tests.oracle import Oracle, assert_same
 
 CASES = [
@@ -103,3 +105,14 @@ def test_resumed_enrichment_starts_from_the_written_table(spark, small_root, tmp
     filled = {r.tconst for r in queries.normalise_responses(spark, small_root).collect()}
     assert missing == before - filled
     assert {r for _, _, r in first} <= {"missing", "empty"} and Sources(spark, small_root).enrichment.count()
+
+
+def test_slimmed_answers_give_the_same_entries(spark, root):
+    src = Sources(spark, root)
+    find, detail = enrichment.slimmed(src.find_responses, FIND_BODY), enrichment.slimmed(src.detail_responses, DETAIL_BODY)
+    assert (find.schema.names, detail.schema.names) == (src.find_responses.columns, src.detail_responses.columns)
+    lengths = [rows.where("http_status = 200").selectExpr("avg(length(body))").first()[0] for rows in (detail, src.detail_responses)]
+    assert lengths[0] < 0.5 * lengths[1]
+    found = [sorted(map(repr, enrichment.normalise_responses(*answers).collect()))
+             for answers in ((find, detail), (src.find_responses, src.detail_responses))]
+    assert found[0] == found[1] and len(found[0]) > 0
